@@ -24,11 +24,16 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_week_date(c: Column | str) -> Column:
-    """Text -> date for ``YYYY-MM-DD`` with an optional trailing time; other text is NULL."""
+    """Text -> date for ``YYYY-MM-DD`` with an optional trailing time; other text is NULL.
+
+    The shape test pins four-two-two digits (so '2024-1-5' or ' 2024-01-05'
+    are rejected); the cast then rejects impossible dates such as 2023-13-01.
+    A plain cast is several times cheaper than a pattern-based parse.
+    """
     c = _col(c)
     return F.when(
         c.rlike(WEEK_DATE_PATTERN),
-        F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"),
+        F.substring(c, 1, 10).try_cast("date"),
     )
 
 

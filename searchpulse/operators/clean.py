@@ -7,16 +7,18 @@ how many failed each one.
 
 De-duplication keeps, per (date, keyword, geo), the row with the latest
 ``ingested_at``, then the highest score, then the lowest category (NULL last).
-It runs as a ``min_by`` aggregate on an ordering struct, so each map task
-collapses the repeats it holds before the shuffle (bronze repeats every week
-in every load of its window, so this cuts the shuffle by the revision count).
+It is a ``row_number() = 1`` filter, which Spark plans as a window group
+limit: one shuffle on the key and a sort within each partition. A key's
+repeats come from different weekly loads, which sit in different files, so a
+map-side partial aggregate (``min_by``) reduces little and measured slower.
+A key holds about one row per load, so no group grows with the data volume.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -71,38 +73,31 @@ def notebook_rows(bronze: DataFrame) -> DataFrame:
     return filter_valid(normalize_interest(bronze))
 
 
-def latest_ordering() -> Column:
-    """Sort key whose minimum is the row silver keeps for a key.
-
-    Latest ``ingested_at`` first, then the highest score, then the lowest
-    category with NULL last. NULL timestamps and scores sort last.
-    """
-    ts = F.unix_micros("ingested_at")
-    return F.struct(
-        ts.isNull().alias("ts_missing"),
-        (-F.coalesce(ts, F.lit(0))).alias("ts_desc"),
-        F.col("interest_value").isNull().alias("score_missing"),
-        (-F.coalesce(F.col("interest_value"), F.lit(0))).alias("score_desc"),
-        F.col("category").isNull().alias("category_missing"),
-        F.col("category").alias("category"),
-    )
+def latest_first() -> list[Column]:
+    """Window order whose first row is the row silver keeps for a key."""
+    return [
+        F.col("ingested_at").desc_nulls_last(),
+        F.col("interest_value").desc_nulls_last(),
+        F.col("category").asc_nulls_last(),
+    ]
 
 
 def dedupe_observations(
     df: DataFrame,
     keys: Sequence[str] = SILVER_KEYS,
-    ordering: Column | None = None,
+    order: Sequence[Column] | None = None,
 ) -> DataFrame:
-    """One row per key (NULL a value in each key column), chosen by ``ordering``.
+    """One row per key (NULL a value in each key column), the first by ``order``.
 
-    Defaults to :func:`latest_ordering`. Column order is kept.
+    Defaults to :func:`latest_first`. Column order is kept.
     """
-    ordering = latest_ordering() if ordering is None else ordering
-    others = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(
-        F.min_by(F.struct(*others), ordering).alias("_row")
+    order = latest_first() if order is None else list(order)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return (
+        df.withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") == 1)
+        .drop("_rn")
     )
-    return picked.select(*keys, "_row.*").select(*df.columns)
 
 
 def clean_notebook(bronze: DataFrame) -> DataFrame:
