@@ -218,3 +218,51 @@ def export_json(df: DataFrame, path: str) -> str:
     """Write ``df`` as JSON Lines, keeping NULL fields."""
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
     return path
+
+
+def merge_best(
+    spark: SparkSession,
+    batch: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    order: Sequence,
+    token: str,
+    partition_by: Sequence[str],
+    schema: StructType | None = None,
+    fmt: str = "parquet",
+) -> None:
+    """Merge ``batch`` into the table at ``path`` keeping, per key, the best row
+    by ``order`` among the stored row and the batch rows.
+
+    Keeping the best row is idempotent and order-independent, so a batch
+    replayed after a failure, or batches arriving out of order, leave the same
+    table. Only the partitions ``batch`` touches are read and rewritten; the
+    merged partitions are staged under ``token`` first, so a stop between
+    staging and overwrite is completed by the replay.
+    """
+    from pyspark.sql import Window
+
+    staging = f"{path.rstrip('/')}__staging/{token}"
+    cols = batch.columns
+    if not _complete(spark, staging):
+        rows = batch
+        if path_exists(spark, path):
+            reader = spark.read.format(fmt)
+            if schema is not None:
+                reader = reader.schema(schema)
+            stored = reader.load(path).select(*cols)
+            touched = batch.select(*partition_by).distinct()
+            rows = stored.join(touched, list(partition_by), "left_semi").select(*cols).unionByName(batch)
+        w = Window.partitionBy(*keys).orderBy(*order)
+        best = rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+        overwrite_table(best, staging, fmt, partition_by)
+    staged = spark.read.format(fmt)
+    if schema is not None:
+        staged = staged.schema(schema)
+    (
+        _rebalanced(staged.load(staging).select(*cols), partition_by).write.format(fmt)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .save(path)
+    )
