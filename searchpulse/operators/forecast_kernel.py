@@ -1,0 +1,50 @@
+"""Per-series forecasting kernel run inside ``applyInPandas`` tasks.
+
+It depends only on numpy and pandas, and its functions are pickled by value,
+so executors need nothing of this package installed to run it.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+def _seasonal_forecast(values: dict, last: int, horizon: int) -> list[float]:
+    """Forecast months last+1..last+horizon (month indexes) from ``values``.
+
+    Seasonal naive (the same month a year earlier) shifted by the change in
+    level between the latest three months and the same three months a year
+    before, damped by half; where the year-earlier month is missing, the
+    mean of the latest three months. Never negative.
+    """
+    recent = [values[i] for i in range(last - 2, last + 1) if i in values]
+    level = float(np.mean(recent)) if recent else float(np.mean(list(values.values())))
+    year_ago = [values[i - 12] for i in range(last - 2, last + 1) if i - 12 in values and i in values]
+    now = [values[i] for i in range(last - 2, last + 1) if i - 12 in values and i in values]
+    shift = 0.5 * (float(np.mean(now)) - float(np.mean(year_ago))) if year_ago else 0.0
+    out = []
+    for h in range(1, horizon + 1):
+        base = values.get(last + h - 12)
+        f = (base + shift) if base is not None else level
+        out.append(max(0.0, f))
+    return out
+
+
+def forecast_group(pdf: pd.DataFrame, horizon: int, holdout: int) -> pd.DataFrame:
+    idx = (pdf["month"].map(lambda d: d.year * 12 + d.month - 1)).to_numpy()
+    vals = dict(zip(idx.tolist(), pdf["m"].astype(float).tolist()))
+    last = max(vals) - holdout
+    train = {i: v for i, v in vals.items() if i <= last}
+    preds = _seasonal_forecast(train, last, horizon)
+    months = [pd.Timestamp(year=(last + h) // 12, month=(last + h) % 12 + 1, day=1).date()
+              for h in range(1, horizon + 1)]
+    return pd.DataFrame({
+        "keyword": pdf["keyword"].iloc[0], "geo": pdf["geo"].iloc[0],
+        "month": months, "forecast": preds,
+    })
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
