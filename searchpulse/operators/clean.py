@@ -136,7 +136,10 @@ def silver_declarative(bronze: DataFrame, cleaned_at) -> tuple[DataFrame, DataFr
     ``(silver, failures)`` where ``failures`` counts rows dropped per rule.
     """
     normal = filter_positive(normalize_interest(bronze))
-    stamped = dedupe_observations(normal).withColumn("cleaned_at", _ts(cleaned_at))
+    # Rows tied on the silver ordering may still differ in is_partial; the
+    # completed (non-partial) value wins so the choice is deterministic.
+    order = latest_first() + [F.col("is_partial").asc_nulls_last()]
+    stamped = dedupe_observations(normal, order=order).withColumn("cleaned_at", _ts(cleaned_at))
     return apply_expectations(stamped)
 
 

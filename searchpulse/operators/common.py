@@ -47,3 +47,23 @@ def with_ordinal(df: DataFrame, order: Sequence[Column | str], name: str = "ordi
     return numbered.withColumn(
         name, (F.col("_offset") + F.col("_row_id") - F.col("_base") + 1).cast("long")
     ).drop("_part", "_row_id", "_base", "_offset", "_n")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL equals NULL (a NULL geo is a value, not a
+    missing key); the result keeps one copy of each key column."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        test = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = test if cond is None else (cond & test)
+    joined = left.join(r, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return joined
+    if how in ("right", "right_outer"):
+        for k in keys:
+            joined = joined.withColumn(k, F.col(f"_r_{k}"))
+    elif how in ("full", "full_outer", "outer"):
+        for k in keys:
+            joined = joined.withColumn(k, F.coalesce(left[k], F.col(f"_r_{k}")))
+    return joined.drop(*[f"_r_{k}" for k in keys])

@@ -12,66 +12,79 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchpulse.functions import normalize_query
+from searchpulse.operators.common import join_null_safe
 from searchpulse.operators.forecast_kernel import forecast_group
 from searchpulse.operators.metrics import monthly_means
 
+SERIES_KEYS = ["keyword", "geo"]
+
 # Thresholds of the manual labelling method, as used by series_labels.
 NICHE_MEAN = 10.0          # a series averaging below this is "too niche"
 FAD_PEAK_RATIO = 3.0       # peak month at least this many times the median ...
-FAD_AFTER_RATIO = 0.5      # ... and the months after the peak below half the months before
+FAD_AFTER_RATIO = 0.5      # ... and the months after it averaging at most half the peak
 SEASONAL_CORR = 0.5        # year-over-year correlation of monthly values
 
 
 def series_features(monthly: DataFrame) -> DataFrame:
     """Per (keyword, geo): months, mean, median, peak and its month, the mean
-    before and after the peak, the lag-12 correlation and the linear trend."""
-    w = Window.partitionBy("keyword", "geo").orderBy("month")
+    before and after the peak, the linear trend, and the year-over-year
+    correlation of the detrended values (so a steady climb is not mistaken
+    for a repeating yearly pattern)."""
     idx = F.year("month") * 12 + F.month("month")
-    framed = monthly.withColumn("_idx", idx).withColumn(
-        "_prev_year", F.lag("m", 12).over(w)
-    ).withColumn(
-        "_prev_idx", F.lag("_idx", 12).over(w)
-    )
-    aligned = F.when(F.col("_idx") - F.col("_prev_idx") == 12, F.col("_prev_year"))
-    stats = framed.groupBy("keyword", "geo").agg(
+    base = monthly.withColumn("_idx", idx)
+    # Slopes and correlations go through try_divide: a constant series has
+    # zero variance, which ANSI mode would otherwise turn into a failed job.
+    stats = base.groupBy("keyword", "geo").agg(
         F.count(F.lit(1)).alias("months"),
         F.avg("m").alias("mean_interest"),
         F.percentile_approx("m", 0.5, 10_000).alias("median_interest"),
         F.max("m").alias("peak_interest"),
         F.max_by("_idx", F.struct("m", -F.col("_idx"))).alias("_peak_idx"),
-        F.corr("m", aligned).alias("seasonal_corr"),
-        F.regr_slope("m", "_idx").alias("trend_per_month"),
+        F.try_divide(F.covar_samp("m", "_idx"), F.var_samp("_idx")).alias("trend_per_month"),
+        F.avg("_idx").alias("_mean_idx"),
     )
-    around = framed.join(stats.select("keyword", "geo", "_peak_idx"), ["keyword", "geo"]).groupBy(
-        "keyword", "geo"
-    ).agg(
+    fitted = join_null_safe(base, stats.select("keyword", "geo", "_peak_idx", "trend_per_month",
+                                               "mean_interest", "_mean_idx"), SERIES_KEYS)
+    resid = F.col("m") - F.col("mean_interest") - F.coalesce(F.col("trend_per_month"), F.lit(0.0)) * (
+        F.col("_idx") - F.col("_mean_idx"))
+    w = Window.partitionBy("keyword", "geo").orderBy("_idx")
+    framed = fitted.withColumn("_r", resid).withColumn(
+        "_r_prev", F.when(F.lag("_idx", 12).over(w) == F.col("_idx") - 12, F.lag("_r", 12).over(w))
+    )
+    shape = framed.groupBy("keyword", "geo").agg(
+        F.try_divide(
+            F.covar_samp("_r", "_r_prev"),
+            F.stddev_samp(F.when(F.col("_r_prev").isNotNull(), F.col("_r"))) * F.stddev_samp("_r_prev"),
+        ).alias("seasonal_corr"),
         F.avg(F.when(F.col("_idx") < F.col("_peak_idx"), F.col("m"))).alias("mean_before_peak"),
         F.avg(F.when(F.col("_idx") > F.col("_peak_idx"), F.col("m"))).alias("mean_after_peak"),
     )
-    return stats.join(around, ["keyword", "geo"]).withColumn(
-        "peak_month", F.make_date(((F.col("_peak_idx") - 1) / 12).cast("int"), ((F.col("_peak_idx") - 1) % 12 + 1).cast("int"), F.lit(1))
-    ).drop("_peak_idx")
+    peak_month = F.make_date(((F.col("_peak_idx") - 1) / 12).cast("int"),
+                             ((F.col("_peak_idx") - 1) % 12 + 1).cast("int"), F.lit(1))
+    return join_null_safe(stats, shape, SERIES_KEYS).withColumn("peak_month", peak_month).drop(
+        "_peak_idx", "_mean_idx"
+    )
 
 
 def series_labels(monthly: DataFrame) -> DataFrame:
     """Label each series steady, seasonal, fad or too niche.
 
-    Too niche: flat near zero (mean below ``NICHE_MEAN``). Fad: a vertical
-    spike (peak ``FAD_PEAK_RATIO`` x the median) followed by a collapse (mean
-    after the peak below ``FAD_AFTER_RATIO`` x the mean before it). Seasonal:
-    repeating yearly peaks (lag-12 correlation at least ``SEASONAL_CORR``).
-    Steady: a stable or creeping baseline, the rest.
+    Too niche: flat near zero (mean below ``NICHE_MEAN``). Seasonal:
+    repeating yearly peaks (year-over-year correlation of the detrended
+    values at least ``SEASONAL_CORR``). Fad: a one-off vertical spike (peak
+    ``FAD_PEAK_RATIO`` x the median) followed by a sharp drop (the months
+    after it average at most ``FAD_AFTER_RATIO`` x the peak). Steady: a
+    stable or creeping baseline, the rest.
     """
     f = series_features(monthly)
     label = (
         F.when(F.col("mean_interest") < NICHE_MEAN, F.lit("too niche"))
+        .when(F.coalesce(F.col("seasonal_corr"), F.lit(0.0)) >= SEASONAL_CORR, F.lit("seasonal"))
         .when(
             (F.col("peak_interest") >= FAD_PEAK_RATIO * F.col("median_interest"))
-            & (F.coalesce(F.col("mean_after_peak"), F.lit(0.0))
-               < FAD_AFTER_RATIO * F.coalesce(F.col("mean_before_peak"), F.col("peak_interest"))),
+            & (F.coalesce(F.col("mean_after_peak"), F.lit(0.0)) <= FAD_AFTER_RATIO * F.col("peak_interest")),
             F.lit("fad"),
         )
-        .when(F.coalesce(F.col("seasonal_corr"), F.lit(0.0)) >= SEASONAL_CORR, F.lit("seasonal"))
         .otherwise(F.lit("steady"))
     )
     return f.withColumn("label", label).select(
@@ -89,7 +102,7 @@ def yearly_profiles(monthly: DataFrame, min_months: int = 12) -> DataFrame:
     sizes = monthly.groupBy("keyword", "geo").agg(
         F.count(F.lit(1)).alias("months"), F.avg("m").alias("_mean")
     )
-    joined = per_cm.join(sizes, ["keyword", "geo"]).filter(F.col("months") >= min_months)
+    joined = join_null_safe(per_cm, sizes, SERIES_KEYS).filter(F.col("months") >= min_months)
     cols = [
         F.coalesce(F.try_divide(F.col(str(i)), F.nullif(F.col("_mean"), F.lit(0.0))), F.lit(1.0))
         .alias(f"m{i:02d}")
@@ -133,7 +146,7 @@ def forecast_monthly(monthly: DataFrame, horizon: int = 3, min_months: int = 24,
     a series holds at most one row per month.
     """
     sizes = monthly.groupBy("keyword", "geo").agg(F.count(F.lit(1)).alias("_n"))
-    eligible = monthly.join(sizes.filter(F.col("_n") >= min_months), ["keyword", "geo"], "left_semi")
+    eligible = join_null_safe(monthly, sizes.filter(F.col("_n") >= min_months), SERIES_KEYS, "left_semi")
     return eligible.select("keyword", "geo", "month", "m").groupBy("keyword", "geo").applyInPandas(
         lambda pdf: forecast_group(pdf, horizon, holdout), FORECAST_SCHEMA
     )
@@ -148,9 +161,8 @@ def forecast_backtest(monthly: DataFrame, horizon: int = 3, min_months: int = 24
     year_ago = monthly.select(
         "keyword", "geo", F.add_months("month", 12).alias("month"), F.col("m").alias("naive")
     )
-    scored = preds.join(actual, ["keyword", "geo", "month"]).join(
-        year_ago, ["keyword", "geo", "month"], "left"
-    )
+    scored = join_null_safe(join_null_safe(preds, actual, SERIES_KEYS + ["month"]),
+                            year_ago, SERIES_KEYS + ["month"], "left")
     with_naive = scored.filter(F.col("naive").isNotNull())
     return with_naive.agg(
         F.avg(F.abs(F.col("forecast") - F.col("m"))).alias("model_mae"),

@@ -41,6 +41,10 @@ valid AS (
 RANKED = """row_number() OVER (PARTITION BY date, keyword, geo
                    ORDER BY ingested_at DESC, interest_value DESC, category ASC NULLS LAST)"""
 
+RANKED_DECLARATIVE = """row_number() OVER (PARTITION BY date, keyword, geo
+                   ORDER BY ingested_at DESC, interest_value DESC, category ASC NULLS LAST,
+                            is_partial ASC NULLS LAST)"""
+
 # Notebook silver: valid rows, one per (date, keyword, geo).
 NOTEBOOK_SILVER_CTE = f"""WITH {PARSED_BRONZE},
 silver AS (
@@ -122,7 +126,7 @@ FROM gold WHERE prev_year_interest IS NOT NULL
 
 DECLARATIVE_SILVER_CTE = f"""WITH {PARSED_BRONZE},
 deduped AS (
-  SELECT * FROM (SELECT *, {RANKED} AS rn FROM parsed WHERE interest_value > 0) WHERE rn = 1
+  SELECT * FROM (SELECT *, {RANKED_DECLARATIVE} AS rn FROM parsed WHERE interest_value > 0) WHERE rn = 1
 ),
 silver AS (
   SELECT date, keyword, interest_value, geo, category, ingested_at, is_partial FROM deduped
