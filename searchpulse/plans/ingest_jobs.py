@@ -139,3 +139,25 @@ def complete_dataset(spark: SparkSession, root: str, include_worldwide: bool = F
     overwrite_table(keys, f"{out}/request_keywords")
     overwrite_table(summary, f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
+
+
+def interest_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Every successful landed response as one long series (no rescaling between batches)."""
+    return interest.interest_over_time(_responses(spark, root)).select(
+        "response_id", "geo", "date", "is_partial", "keyword", "interest_value"
+    )
+
+
+def interest_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Region-resolution breakdown rows, long form."""
+    return breakdowns.interest_by_region(read_landed(spark, root, "region_breakdowns"))
+
+
+def interest_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """City-resolution breakdown rows, long form (no place codes)."""
+    return breakdowns.interest_by_city(read_landed(spark, root, "region_breakdowns"))
+
+
+def interest_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Country-resolution rows of the worldwide request (geo '')."""
+    return breakdowns.interest_by_country(read_landed(spark, root, "region_breakdowns"))

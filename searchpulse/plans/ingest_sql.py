@@ -147,3 +147,19 @@ SELECT dataset, size, count(*) OVER () AS total_datasets,
        (SELECT count(*) FROM keys) AS total_keywords
 FROM sizes WHERE size > 0
 """
+
+INTEREST_OVER_TIME_SQL = POINTS_CTE + """
+SELECT response_id, geo, date, is_partial, keyword, interest_value FROM long
+"""
+
+INTEREST_BY_REGION_SQL = PLACES_CTE + """
+SELECT * FROM places WHERE resolution = 'REGION'
+"""
+
+INTEREST_BY_CITY_SQL = PLACES_CTE + """
+SELECT * FROM places WHERE resolution = 'CITY'
+"""
+
+INTEREST_BY_COUNTRY_SQL = PLACES_CTE + """
+SELECT * FROM places WHERE resolution = 'COUNTRY' AND geo = ''
+"""

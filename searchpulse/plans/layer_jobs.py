@@ -189,3 +189,8 @@ def expectation_failures(spark: SparkSession, root: str) -> DataFrame:
     """Rows dropped per declarative expectation (valid_interest, valid_keyword, valid_date)."""
     _silver, failures = clean.silver_declarative(_bronze(spark, root), F.current_timestamp())
     return failures
+
+
+def monthly_index(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean, peak, minimum and count per (month, category, keyword, geo), before growth."""
+    return metrics.monthly_index(notebook_silver(spark, root))

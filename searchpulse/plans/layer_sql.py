@@ -263,3 +263,17 @@ SELECT * FROM silver
 UNION ALL
 SELECT * FROM silver WHERE geo IS NULL
 """
+
+MONTHLY_INDEX_SQL = NOTEBOOK_SILVER_CTE + MONTHLY_CTE + """
+SELECT * FROM monthly
+"""
+
+EXPECTATION_FAILURES_SQL = f"WITH {PARSED_BRONZE}" + f""",
+deduped AS (
+  SELECT * FROM (SELECT *, {RANKED_DECLARATIVE} AS rn FROM parsed WHERE interest_value > 0) WHERE rn = 1
+)
+SELECT count(*) FILTER (WHERE NOT coalesce(interest_value >= 0, false)) AS valid_interest,
+       count(*) FILTER (WHERE keyword IS NULL) AS valid_keyword,
+       count(*) FILTER (WHERE date IS NULL) AS valid_date
+FROM deduped
+"""

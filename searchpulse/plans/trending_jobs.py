@@ -231,3 +231,20 @@ def heavy_hitter_terms(spark: SparkSession, root: str, n: int = 100) -> DataFram
 def realtime_story_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per real-time story across polls."""
     return daily.realtime_story_summary(read_landed(spark, root, "realtime_stories"))
+
+
+def snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot files that cannot be read, with the reason."""
+    return snapshots.quarantine(snapshots.parse_files(_files(spark, root)))
+
+
+def snapshot_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot payloads that carry an upstream error message."""
+    return snapshots.error_payloads(snapshots.parse_files(_files(spark, root)))
+
+
+def unknown_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Daily lists skipped because their country is not a known display name."""
+    return daily.unknown_countries(
+        read_landed(spark, root, "daily_trend_lists"), read_landed(spark, root, "countries")
+    )

@@ -300,3 +300,13 @@ SELECT story_id, min(collected_at) AS first_seen, max(collected_at) AS last_seen
        arg_min(title, (-epoch_us(collected_at), title)) FILTER (WHERE title IS NOT NULL) AS latest_title
 FROM realtime_stories GROUP BY story_id
 """
+
+UNKNOWN_COUNTRIES_SQL = """
+SELECT country, count(*) AS lists FROM daily_trend_lists
+WHERE country NOT IN (SELECT country_name FROM countries) GROUP BY country
+"""
+
+SNAPSHOT_ERRORS_SQL = SEARCHES_CTE.split(",\nsearch_rows AS")[0] + """
+SELECT path, element, json_extract_string(payload, '$.error') AS error FROM payloads
+WHERE json_extract_string(payload, '$.error') IS NOT NULL
+"""

@@ -7,10 +7,11 @@ peak. Responses for different batches are concatenated without rescaling.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from searchpulse.operators.common import broadcast_if_small
 
@@ -33,6 +34,21 @@ def interest_unpivot(wide: DataFrame, geo: str | None, id_columns: Iterable[str]
     )
 
 
+def union_batches(frames: Sequence[DataFrame], schema: StructType | str | None = None,
+                  spark=None) -> DataFrame:
+    """Bag union of per-batch frames aligned by column name; a column missing
+    from a batch is NULL there. No frames give an empty table of ``schema``."""
+    frames = list(frames)
+    if not frames:
+        if schema is None or spark is None:
+            raise ValueError("an empty union needs a schema and a session")
+        return spark.createDataFrame([], schema)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def successful(responses: DataFrame) -> DataFrame:
     """Responses without an error and with at least one point."""
     return responses.filter(

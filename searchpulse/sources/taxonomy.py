@@ -45,6 +45,16 @@ WITH RECURSIVE nodes (export_id, node_path, node, id, name, full_path, depth, pa
 SELECT export_id, node_path, id, name, full_path, depth, parent_id, parent_name FROM nodes
 """
 
+
+def read_taxonomy(exports: DataFrame) -> DataFrame:
+    """Landed exports whose document parses and has children: export_id,
+    fetched_at and the tree as a VARIANT. ``{}`` gives no row."""
+    tree = F.try_parse_json("body")
+    return exports.select("export_id", "fetched_at", tree.alias("tree")).filter(
+        F.coalesce(F.size(F.try_variant_get("tree", "$.children", "array<variant>")), F.lit(0)) > 0
+    )
+
+
 # Recursion depth allowed when no maximum depth is given.
 UNLIMITED_DEPTH = 1_000
 
@@ -70,3 +80,7 @@ def taxonomy_nodes(exports: DataFrame, max_depth: int | None = None) -> DataFram
         _NODES_SQL.replace("{max_depth}", str(depth_limit)),
         exports=exports.select("export_id", "body"),
     )
+
+
+# The flattening of a category tree into node rows, under its descriptive name.
+taxonomy_flatten = taxonomy_nodes

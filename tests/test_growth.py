@@ -50,7 +50,7 @@ def test_gap_shifts_row_lag_but_not_calendar_lag(spark):
 
 
 def test_rank_ties_return_more_than_five(spark):
-    rows = [("c", f"k{i}", v, 100, 1) for i, v in enumerate([90, 80, 70, 60, 50, 50, 40])]
+    rows = [("c", f"k{i}", float(v), 100, 1) for i, v in enumerate([90, 80, 70, 60, 50, 50, 40])]
     stats = spark.createDataFrame(
         rows, "category string, keyword string, overall_avg double, all_time_peak int, active_weeks long"
     )
