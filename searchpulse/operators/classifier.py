@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchpulse.session import ensure_checkpoint_dir
+
 HOLDOUT_FOLDS = 5
 NUM_FEATURES = 1 << 14
 MAX_ITER = 30
@@ -54,6 +56,10 @@ def train(examples: DataFrame):
     names in index order (most frequent first) and the fitted pipeline."""
     from pyspark.ml.feature import StringIndexer
 
+    # Fitting passes over the examples many times: materialise them once in
+    # the shared checkpoint folder instead of re-parsing the snapshot files.
+    ensure_checkpoint_dir(examples.sparkSession)
+    examples = examples.checkpoint(eager=True)
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="skip").fit(examples)
     model = _pipeline().fit(indexer.transform(examples))
     return list(indexer.labels), model

@@ -7,11 +7,19 @@ how many failed each one.
 
 De-duplication keeps, per (date, keyword, geo), the row with the latest
 ``ingested_at``, then the highest score, then the lowest category (NULL last).
-It is a ``row_number() = 1`` filter, which Spark plans as a window group
-limit: one shuffle on the key and a sort within each partition. A key's
-repeats come from different weekly loads, which sit in different files, so a
-map-side partial aggregate (``min_by``) reduces little and measured slower.
-A key holds about one row per load, so no group grows with the data volume.
+Bronze repeats every week in every load of its window, so it runs in two
+steps that both shrink the data before it moves:
+
+1. per (date, keyword, geo, category), the maximum of one exact DECIMAL sort
+   key packing (ingested_at, score[, is_partial]). A maximum of a fixed-width
+   value is a hash aggregate with map-side combine, so each map task sends
+   one row per key and category instead of one per load;
+2. among the few categories left per key, a ``row_number`` window picks the
+   winner (highest packed key, then lowest category) and the packed key is
+   decoded back into the columns.
+
+:func:`dedupe_observations` is the general form for any ordering (one
+shuffle of every row and a sort).
 """
 
 from __future__ import annotations
@@ -100,9 +108,47 @@ def dedupe_observations(
     )
 
 
+# The packed sort key: ingested_at in microseconds, then the score, then a
+# code for is_partial (2 = false, 1 = true, 0 = NULL), in one DECIMAL(38, 0).
+_SCORE_SCALE = 10**11
+_PARTIAL_SCALE = 4
+_PACKED = "decimal(38,0)"
+
+
+def _pack(with_partial: bool):
+    ts = F.unix_micros("ingested_at").cast(_PACKED)
+    packed = ts * F.lit(_SCORE_SCALE).cast(_PACKED) + F.col("interest_value").cast(_PACKED)
+    if with_partial:
+        code = F.when(~F.col("is_partial"), 2).when(F.col("is_partial"), 1).otherwise(0)
+        packed = packed * F.lit(_PARTIAL_SCALE).cast(_PACKED) + code.cast(_PACKED)
+    return packed
+
+
+def dedupe_latest(rows: DataFrame, with_partial: bool = False) -> DataFrame:
+    """Silver de-duplication of normalised rows holding date, keyword, geo,
+    category, ingested_at, interest_value (and is_partial when
+    ``with_partial``, which then breaks remaining ties: non-partial first).
+
+    Scores must be non-negative integers below 10**11 and timestamps non-NULL
+    (both hold after the silver row rules, which run first).
+    """
+    best = rows.groupBy(*SILVER_KEYS, "category").agg(F.max(_pack(with_partial)).alias("_best"))
+    w = Window.partitionBy(*SILVER_KEYS).orderBy(F.col("_best").desc(), F.col("category").asc_nulls_last())
+    top = best.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    key = F.col("_best")
+    out = {}
+    if with_partial:
+        code = (key % _PARTIAL_SCALE).cast("int")
+        out["is_partial"] = F.when(code == 2, F.lit(False)).when(code == 1, F.lit(True))
+        key = F.floor(key / _PARTIAL_SCALE)
+    out["interest_value"] = (key % _SCORE_SCALE).cast("int")
+    out["ingested_at"] = F.timestamp_micros(F.floor(key / _SCORE_SCALE).cast("long"))
+    return top.withColumns(out).drop("_best", "_rn")
+
+
 def clean_notebook(bronze: DataFrame) -> DataFrame:
     """Notebook silver without the audit column: the six silver data columns."""
-    return dedupe_observations(notebook_rows(bronze).select(*NOTEBOOK_COLUMNS))
+    return dedupe_latest(notebook_rows(bronze).select(*NOTEBOOK_COLUMNS)).select(*NOTEBOOK_COLUMNS)
 
 
 def silver_notebook(bronze: DataFrame, cleaned_at) -> DataFrame:
@@ -138,8 +184,8 @@ def silver_declarative(bronze: DataFrame, cleaned_at) -> tuple[DataFrame, DataFr
     normal = filter_positive(normalize_interest(bronze))
     # Rows tied on the silver ordering may still differ in is_partial; the
     # completed (non-partial) value wins so the choice is deterministic.
-    order = latest_first() + [F.col("is_partial").asc_nulls_last()]
-    stamped = dedupe_observations(normal, order=order).withColumn("cleaned_at", _ts(cleaned_at))
+    deduped = dedupe_latest(normal.select(*NOTEBOOK_COLUMNS, "is_partial"), with_partial=True)
+    stamped = deduped.select(*bronze.columns).withColumn("cleaned_at", _ts(cleaned_at))
     return apply_expectations(stamped)
 
 

@@ -81,11 +81,18 @@ def keyword_coverage(bronze: DataFrame) -> DataFrame:
 def revision_report(bronze: DataFrame) -> DataFrame:
     """Per observation (date, keyword, geo): how many loads scored it, how many
     distinct values they gave, the range, first and last load, and the value
-    silver keeps (latest load, then highest score)."""
+    silver keeps (latest load, then highest score).
+
+    The distinct counts are sizes of per-observation sets: one week's loads
+    and one week's scores, bounded by the number of runs whose window covers
+    the week, however large the table. Sets merge across map tasks, so unlike
+    two distinct aggregates this needs no row expansion before the shuffle,
+    and a hot keyword costs one small set per task.
+    """
     rows = notebook_rows(bronze)
     return rows.groupBy("date", "keyword", "geo").agg(
-        F.count_distinct("ingested_at").alias("loads"),
-        F.count_distinct("interest_value").alias("distinct_values"),
+        F.size(F.collect_set("ingested_at")).cast("long").alias("loads"),
+        F.size(F.collect_set("interest_value")).cast("long").alias("distinct_values"),
         F.min("interest_value").alias("min_value"),
         F.max("interest_value").alias("max_value"),
         F.min("ingested_at").alias("first_ingested_at"),

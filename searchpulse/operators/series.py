@@ -15,6 +15,7 @@ from searchpulse.functions import normalize_query
 from searchpulse.operators.common import join_null_safe
 from searchpulse.operators.forecast_kernel import forecast_group
 from searchpulse.operators.metrics import monthly_means
+from searchpulse.session import ensure_checkpoint_dir
 
 SERIES_KEYS = ["keyword", "geo"]
 
@@ -120,7 +121,11 @@ def shape_clusters(monthly: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
 
     profiles = yearly_profiles(monthly)
     names = [f"m{i:02d}" for i in range(1, 13)]
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(profiles)
+    # k-means passes over its input once per iteration: materialise the
+    # vectors in the shared checkpoint folder so each pass reads them back
+    # instead of recomputing silver.
+    ensure_checkpoint_dir(monthly.sparkSession)
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(profiles).checkpoint(eager=True)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     assigned = model.transform(vectors)
     peak = F.array_position(F.array(*names), F.array_max(F.array(*names))).cast("int")
