@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from searchpulse.operators import clean, metrics, quality
 from searchpulse.schemas import SILVER
-from searchpulse.session import job_dir
+from searchpulse.session import ensure_checkpoint_dir, job_dir
 from searchpulse.sinks.tables import overwrite_table, register_table, upsert
 from searchpulse.sources.tables import read_landed
 
@@ -175,7 +175,9 @@ def silver_clean_upsert(
 def silver_upsert_plain(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """The plain-equality upsert applied twice: rows with a NULL geo never match,
     so they are inserted again by the second run."""
-    silver = clean.clean_notebook(_bronze(spark, root))
+    ensure_checkpoint_dir(spark)
+    # Both upserts read the same source: materialise it once in the shared folder.
+    silver = clean.clean_notebook(_bronze(spark, root)).checkpoint(eager=True)
     path = f"{job_dir(spark, 'silver_upsert_plain', run)}/silver"
     schema = SILVER
     cols = [c for c in schema.fieldNames() if c != "cleaned_at"]
