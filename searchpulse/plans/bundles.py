@@ -86,12 +86,16 @@ def complete_dataset(
         size = F.count_distinct("keyword") if name == "related_queries" else F.count(F.lit(1))
         row = df.agg(size.alias("size")).select(F.lit(name).alias("dataset"), "size")
         sizes = row if sizes is None else sizes.unionByName(row)
-    total_keywords = keys.agg(F.count(F.lit(1)).alias("total_keywords")).withColumn("_one", F.lit(1))
-    non_empty = sizes.filter(F.col("size") > 0).withColumn("_one", F.lit(1))
-    # The summary has one row per dataset (at most six), so the window is tiny.
+    keyword_count = keys.agg(F.count(F.lit(1)).alias("size")).select(
+        F.lit(None).cast("string").alias("dataset"), "size"
+    )
+    # At most seven rows (six datasets and the keyword count): the window is tiny.
+    whole = Window.partitionBy(F.lit(1))
     summary = (
-        non_empty.join(total_keywords, "_one")
-        .withColumn("total_datasets", F.count(F.lit(1)).over(Window.partitionBy("_one")))
+        sizes.unionByName(keyword_count)
+        .withColumn("total_keywords", F.max(F.when(F.col("dataset").isNull(), F.col("size"))).over(whole))
+        .filter(F.col("dataset").isNotNull() & (F.col("size") > 0))
+        .withColumn("total_datasets", F.count(F.lit(1)).over(whole))
         .select("dataset", "size", "total_datasets", "total_keywords")
     )
     return datasets, summary
