@@ -91,7 +91,7 @@ def flat_trends_export(spark: SparkSession, root: str, run: str | None = None,
     out = job_dir(spark, "flat_trends_export", run)
     overwrite_table(flat, f"{out}/flat_trends")
     table = spark.read.parquet(f"{out}/flat_trends")
-    export_csv(table, f"{out}/csv", "serpapi_trends", stamp)
+    export_csv(table, f"{out}/csv", "trending_now", stamp)
     return table
 
 
