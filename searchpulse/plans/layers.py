@@ -80,3 +80,29 @@ def refresh_layers(
         register_table(spark, name, path, namespace=paths.namespace,
                        namespace_location=paths.namespace_location)
     return spark.read.parquet(paths.gold)
+
+
+def refresh_declarative(
+    spark: SparkSession,
+    responses: DataFrame,
+    catalog: DataFrame,
+    paths: LayerPaths,
+    run_time,
+) -> DataFrame:
+    """The declarative refresh: all three layers recomputed from the latest
+    fetch alone (bronze from ``responses``, declarative silver with its
+    expectations, gold with every month) and overwritten. The expectation
+    failures are written beside silver. Returns the gold table."""
+    bronze = interest.bronze_ingest(responses, catalog, run_time)
+    overwrite_table(bronze, paths.bronze)
+    stored_bronze = spark.read.parquet(paths.bronze)
+    silver, failures = clean.silver_declarative(stored_bronze, run_time)
+    overwrite_table(silver, paths.silver, partition_by=["date"])
+    overwrite_table(failures, f"{paths.silver.rstrip('/')}__expectations")
+    stored_silver = spark.read.parquet(paths.silver)
+    overwrite_table(metrics.gold_declarative(stored_silver, run_time), paths.gold)
+    for name, path in (("bronze_trends", paths.bronze), ("silver_trends", paths.silver),
+                       ("gold_trade_scale", paths.gold)):
+        register_table(spark, name, path, namespace=paths.namespace,
+                       namespace_location=paths.namespace_location)
+    return spark.read.parquet(paths.gold)
