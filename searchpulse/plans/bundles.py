@@ -81,24 +81,30 @@ def complete_dataset(
         datasets["multi_country"] = interest.restrict_keywords(
             interest.multi_country_interest(responses, countries), keys
         )
+    return datasets, dataset_summary(datasets, keys)
+
+
+def dataset_summary(datasets: dict[str, DataFrame], keywords: DataFrame) -> DataFrame:
+    """One row per non-empty dataset: its size, the number of such datasets and
+    the number of distinct requested keywords. ``related_queries`` is sized in
+    keywords (those with any related entry), the others in rows."""
     sizes = None
     for name, df in datasets.items():
         size = F.count_distinct("keyword") if name == "related_queries" else F.count(F.lit(1))
         row = df.agg(size.alias("size")).select(F.lit(name).alias("dataset"), "size")
         sizes = row if sizes is None else sizes.unionByName(row)
-    keyword_count = keys.agg(F.count(F.lit(1)).alias("size")).select(
+    keyword_count = keywords.agg(F.count_distinct(keywords.columns[0]).alias("size")).select(
         F.lit(None).cast("string").alias("dataset"), "size"
     )
     # At most seven rows (six datasets and the keyword count): the window is tiny.
     whole = Window.partitionBy(F.lit(1))
-    summary = (
+    return (
         sizes.unionByName(keyword_count)
         .withColumn("total_keywords", F.max(F.when(F.col("dataset").isNull(), F.col("size"))).over(whole))
         .filter(F.col("dataset").isNotNull() & (F.col("size") > 0))
         .withColumn("total_datasets", F.count(F.lit(1)).over(whole))
         .select("dataset", "size", "total_datasets", "total_keywords")
     )
-    return datasets, summary
 
 
 def request_metadata(spark: SparkSession, keywords: Iterable[str] | None, geo: str,

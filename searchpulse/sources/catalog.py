@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchpulse.functions import normalize_keyword
 from searchpulse.operators.common import with_ordinal
 
 
+def keyword_catalog(spark: SparkSession, config: Mapping[str, Sequence[str]]) -> DataFrame:
+    """A ``{category: [keywords]}`` configuration as (category, keyword, position)
+    rows, in listed order, repeats kept; ``position`` counts from 1 within
+    each category."""
+    rows = [(category, list(words)) for category, words in config.items()]
+    listed = spark.createDataFrame(rows, "category string, keywords array<string>")
+    return listed.select("category", F.posexplode("keywords").alias("pos", "keyword")).select(
+        "category", "keyword", (F.col("pos") + 1).cast("int").alias("position")
+    )
+
+
 def catalog_flatten(catalog: DataFrame) -> DataFrame:
     """One row per catalog entry, repeats and spelling variants kept, numbered by
     (category, position, keyword) in binary order; categories come from the data."""

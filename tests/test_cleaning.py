@@ -95,3 +95,15 @@ def test_keyword_trim_keeps_tabs(spark):
 
     got = spark.createDataFrame([("  A\tB  ",)], "k string").select(normalize_keyword("k").alias("n")).first()
     assert got["n"] == "a\tb"
+
+
+def test_keyword_catalog_keeps_order_and_repeats(spark):
+    from searchpulse.sources.catalog import catalog_flatten, keyword_catalog
+
+    config = {"footwear": ["running shoes", "Boots ", "running shoes"], "apparel": ["denim"]}
+    rows = [tuple(r) for r in keyword_catalog(spark, config).collect()]
+    assert sorted(rows) == sorted([("footwear", "running shoes", 1), ("footwear", "Boots ", 2),
+                                   ("footwear", "running shoes", 3), ("apparel", "denim", 1)])
+    flat = [tuple(r) for r in catalog_flatten(keyword_catalog(spark, config)).orderBy("ordinal").collect()]
+    assert flat == [(1, "apparel", "denim"), (2, "footwear", "running shoes"),
+                    (3, "footwear", "Boots "), (4, "footwear", "running shoes")]
