@@ -18,6 +18,11 @@ from searchpulse.operators.common import broadcast_if_small
 LONG_COLUMNS = ("date", "keyword", "interest_value")
 
 
+def _quoted(name: str) -> Column:
+    """A column by its exact name: dots, spaces and ``&`` are not parsed."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def interest_unpivot(wide: DataFrame, geo: str | None, id_columns: Iterable[str] = ("date",)) -> DataFrame:
     """Wide response (``date`` plus one column per keyword, optional ``isPartial``)
     -> ``(date, keyword, interest_value, geo)`` rows.
@@ -27,8 +32,8 @@ def interest_unpivot(wide: DataFrame, geo: str | None, id_columns: Iterable[str]
     """
     ids = list(id_columns)
     kept = wide.drop("isPartial", "is_partial")
-    values = [c for c in kept.columns if c not in ids]
-    long = kept.unpivot(ids, values, "keyword", "interest_value")
+    values = [_quoted(c) for c in kept.columns if c not in ids]
+    long = kept.unpivot([_quoted(c) for c in ids], values, "keyword", "interest_value")
     return long.withColumn("interest_value", F.col("interest_value").cast("int")).withColumn(
         "geo", F.lit(geo).cast("string")
     )
