@@ -158,3 +158,58 @@ def test_series_labels_on_shapes(spark):
     monthly = spark.createDataFrame(rows, "keyword string, geo string, month date, m double")
     got = {r.keyword: r.label for r in series.series_labels(monthly).collect()}
     assert got == {"flat": "too niche", "season": "seasonal", "fad": "fad", "steady": "steady"}
+
+
+def test_wide_pivot_aligns_scores_with_keywords(spark, data_dir):
+    root = _root(data_dir, "sf0.01")
+    wide = {(r.response_id, r.point): r for r in ingest_jobs.interest_wide_pivot(spark, root).collect()}
+    expected = {}
+    for r in read_landed(spark, root, "interest_responses").collect():
+        if r.error is not None or not r.points:
+            continue
+        for i, p in enumerate(r.points):
+            scores = dict(p.scores or {})
+            expected[(r.response_id, i)] = (p.date, list(r.keywords), [scores.get(k) for k in r.keywords])
+    assert set(wide) == set(expected)
+    for key, (d, kws, vals) in expected.items():
+        row = wide[key]
+        assert (row.date, list(row.keywords), list(row["values"])) == (d, kws, vals)
+
+
+def test_trending_report_sections_match_their_operators(spark, data_dir):
+    from searchpulse.operators import trending
+    from searchpulse.sources import snapshots
+
+    root = _root(data_dir, "sf0.1")
+    report = trending_jobs.trending_report(spark, root)
+    newest = snapshots.latest_file(read_landed(spark, root, "trend_snapshot_files"))
+    found = snapshots.searches(snapshots.parse_files(newest))
+    by_section = defaultdict(list)
+    for r in report.collect():
+        by_section[r.section].append(r)
+    summary = trending.trending_summary(found).first()
+    values = {r.item: (r.value, r.detail) for r in by_section["summary"]}
+    assert values["searches"][0] == summary.searches
+    assert values["total_volume"][0] == summary.total_volume
+    assert values["first_date"][1] == summary.first_date
+    assert len(by_section["top_volume"]) == min(20, found.count())
+    assert len(by_section["category"]) == trending.category_counts(found).count()
+    assert len(by_section["breakdown"]) == trending.related_query_counts(found).count()
+    assert len(by_section["retail"]) == trending.retail_by_context(found).count()
+
+
+def test_outline_on_landed_exports_prints_each_id_once(spark, data_dir):
+    from searchpulse.plans import taxonomy_jobs
+
+    rows = taxonomy_jobs.taxonomy_outline(spark, _root(data_dir, "odd")).collect()
+    per_export = defaultdict(list)
+    for r in rows:
+        per_export[r.export_id].append(r)
+    for lines in per_export.values():
+        ids = [r.id for r in lines if r.id is not None]
+        assert len(ids) == len(set(ids))
+        lines.sort(key=lambda r: r.line)
+        assert [r.line for r in lines] == list(range(1, len(lines) + 1))
+        assert lines[0].indent == 0
+        for prev, cur in zip(lines, lines[1:]):
+            assert cur.indent <= prev.indent + 1
