@@ -1,12 +1,13 @@
-"""Connected components of the related-query graph.
+"""Connected components, and the related-query graph built on them.
 
 Keywords and their top related queries are nodes; each keyword-query pair
-of a top list is an undirected edge. Components are found by minimum-label
-propagation: every round, each node takes the smallest label among itself and
-its neighbours, until no label changes. Each round is a join and a grouped
-minimum (map-side combined, so a hub node costs one row per task), and the
-labels are checkpointed to the shared folder each round so the plan never
-grows with the number of rounds. Rounds are bounded by the graph's diameter.
+of a top list is an undirected edge. Components are found by alternating
+*large-star* and *small-star* steps (Kiveris et al., "Connected Components in
+MapReduce and Beyond", 2014): each step re-points edges at the smallest
+neighbour, so every component shrinks to a star around its smallest node in
+a number of rounds that grows with the logarithm of the graph, not with its
+diameter. The edges are checkpointed to the shared folder each round, so the plan
+never grows and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 from searchpulse.functions import normalize_query
 from searchpulse.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 1_000
-
 
 def related_edges(related: DataFrame) -> DataFrame:
     """Undirected keyword-query edges (both directions) of the top lists,
@@ -40,25 +39,58 @@ def graph_nodes(related: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _mark(edges: DataFrame) -> tuple[int, int]:
+    """Count and order-free digest of an edge set, to tell when a step changed nothing."""
+    row = edges.agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("digest")
+    ).first()
+    return row["n"], row["digest"]
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point every larger neighbour of each node at the node's smallest neighbour."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m"))
+    return both.filter(F.col("b") > F.col("a")).join(least, "a").select(
+        F.col("b").alias("a"), F.least("a", "m").alias("b")
+    ).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Point each node and its smaller neighbours at the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").filter(F.col("b") != F.col("m")).select(
+        F.col("b").alias("a"), F.col("m").alias("b")
+    )
+    return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """Per node ``a`` that is not the smallest of its component: ``b``, the smallest.
+
+    ``edges`` has columns ``a`` and ``b`` of one comparable type; direction,
+    repeats, self-edges and NULL ends do not matter. Runs until nothing
+    changes, with no cap on the number of rounds."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    stars = edges.filter(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    ).distinct().checkpoint(eager=True)
+    mark = _mark(stars)
+    while mark[0]:
+        stars = _small_star(_large_star(stars)).checkpoint(eager=True)
+        now = _mark(stars)
+        if now == mark:
+            break
+        mark = now
+    return stars
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Per node: ``component`` = the smallest node text reachable from it, and
     ``size`` = the number of nodes in that component."""
-    ensure_checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "label"
-        )
-        candidate = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        changed = candidate.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") < F.col("_old")
-        )
-        candidate = candidate.checkpoint(eager=True)
-        if changed.isEmpty():
-            labels = candidate
-            break
-        labels = candidate
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        "node", F.col("label").alias("component"), "size"
+    stars = component_stars(edges).select(F.col("a").alias("node"), F.col("b").alias("_least"))
+    labels = nodes.select("node").join(stars, "node", "left").select(
+        "node", F.coalesce("_least", "node").alias("component")
     )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")
