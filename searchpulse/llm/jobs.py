@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchpulse.llm import language, packing, quality, simhash, toxicity
+from searchpulse.llm import language, ngram_lm, packing, quality, simhash, toxicity
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -39,3 +39,8 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
         _read(spark, root, "documents"), packing.tokenizer_file(), "doc_id", "text", packing.SEQUENCE,
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document by word frequency and by an n-gram model."""
+    return ngram_lm.score_documents(_read(spark, root, "documents"))
