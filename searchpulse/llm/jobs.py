@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchpulse.llm import language, ngram_lm, packing, quality, simhash, toxicity
+from searchpulse.llm import (
+    decontamination,
+    fingerprints,
+    language,
+    licenses,
+    ngram_lm,
+    packing,
+    quality,
+    simhash,
+    toxicity,
+    urls,
+)
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -44,3 +55,31 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document by word frequency and by an n-gram model."""
     return ngram_lm.score_documents(_read(spark, root, "documents"))
+
+
+def version_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and an edited version, and how alike they are."""
+    found = fingerprints.compare_versions(_read(spark, root, "documents"))
+    return found.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256)).drop("edited")
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Rule and verdict for every page's URL."""
+    return urls.judge_pages(_read(spark, root, "pages"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats benchmark items word for word."""
+    found = decontamination.find_contamination(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices found in every document."""
+    return licenses.find_licenses(_read(spark, root, "documents")).withColumn(
+        "n_notices", F.size("licenses")
+    ).withColumn("license", F.get(F.col("licenses.license"), F.lit(0)))
