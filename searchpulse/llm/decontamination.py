@@ -116,7 +116,8 @@ def phrase_matches(
         F.filter(F.coalesce("candidates", none), lambda c: F.coalesce(here(F.col("w"), c), F.lit(False))),
         lambda c: F.struct(c["at"].alias("at"), c["window_id"].alias("window_id"), F.size(c["window"]).alias("size")),
     ).alias("hits"))
-    return hits, cut.select("window_id", "item")
+    # Saved here, so that no later filter makes Spark split the texts again for every candidate.
+    return hits.checkpoint(eager=True), cut.select("window_id", "item")
 
 
 def find_contamination(
@@ -130,7 +131,6 @@ def find_contamination(
     windows. Repeated rows stay, NULL ids too; an empty table on either side gives no hits."""
     rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     found, owners = phrase_matches(rows.withColumn("row", F.xxhash64("_id", "text")), benchmark, item_id, item_text, size)
-    found = found.checkpoint(eager=True)
     seen = found.select("row", F.explode("hits.window_id").alias("window_id")).distinct()
     items = seen.join(owners, "window_id").groupBy("row").agg(
         F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items")

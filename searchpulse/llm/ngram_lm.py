@@ -29,14 +29,14 @@ from pyspark.sql import functions as F
 
 from searchpulse.llm import elias_fano
 from searchpulse.llm.learning import fold
-from searchpulse.session import ensure_checkpoint_dir, job_dir
+from searchpulse.session import job_dir
 
 FOLDS, HELD_OUT = 5, 1
 ORDER = 3
 MIN_COUNT = 3  # an n-gram of two or more words is stored once seen so often
 DISCOUNT = 0.6
 SLICE = 1_000_000  # entries in a slice, about
-CHUNK = 400_000  # words handled at a time in a task
+CHUNK = 800_000  # words handled at a time in a task
 EDGE = 0  # hash of the mark at a text's begin and end
 _STEP = 0.036  # a byte of a stored probability stands for so many decades
 
@@ -49,6 +49,20 @@ def _restore(code: np.ndarray) -> np.ndarray:
     return 10 ** (-_STEP * code)
 
 
+def _pack_counts(counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Counts in a byte each; the few from 255 up are listed beside."""
+    large = np.flatnonzero(counts >= 255)
+    return {"count": np.minimum(counts, 255).astype(np.uint8), "large_at": large, "large": counts[large].astype(np.int64)}
+
+
+def _counts(arrays: dict[str, np.ndarray], at: np.ndarray) -> np.ndarray:
+    """Exact counts at the given places."""
+    found = arrays["count"][at].astype(np.int64)
+    large = found == 255
+    found[large] = arrays["large"][np.searchsorted(arrays["large_at"], at[large])]
+    return found
+
+
 def hashed_texts(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, slice]]:
     """Word hashes of texts with an edge mark before and after each text, in chunks.
 
@@ -97,9 +111,17 @@ class Trie:
             at = np.searchsorted(known, wanted).clip(max=len(known) - 1)
             hit = known[at] == wanted
             number[part] = np.where(hit, at + s.before, -1)
-            count[part] = np.where(hit, s.arrays["count"][at], 0)
+            count[part] = np.where(hit, _counts(s.arrays, at), 0)
         return number, count
 
+    def counts(self, level: int, numbers: np.ndarray) -> np.ndarray:
+        """Training counts of ascending entry numbers."""
+        slices, found = self.levels[level], np.zeros(len(numbers), np.int64)
+        cuts = np.searchsorted(numbers, [s.before for s in slices[1:]]).tolist()
+        for s, a, b in zip(slices, [0, *cuts], [*cuts, len(numbers)], strict=True):
+            found[a:b] = _counts(s.arrays, numbers[a:b] - s.before)
+        return found
+
     def find_next(self, level: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number (-1 if unseen) and discounted share of ascending (context, word) keys."""
         number, share = np.full(len(keys), -1, np.int64), np.zeros(len(keys))
@@ -137,7 +159,18 @@ class Trie:
 
 
 def _each(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(keys, return_inverse=True)
+    """Distinct keys in ascending order, and the place of each key among them."""
+    codes, distinct = pd.factorize(keys)
+    order = np.argsort(distinct)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return distinct[order], place[codes]
+
+
+def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in any order, and how often each occurs."""
+    codes, distinct = pd.factorize(keys)
+    return distinct, np.bincount(codes, minlength=len(distinct))
 
 
 @dataclass
@@ -170,8 +203,8 @@ class Walk:
         at = np.flatnonzero(context >= 0)
         keys, back = _each(context[at] << 32 | self.word[at])
         number, share = trie.find_next(level, keys)
-        contexts, again = _each(context[at])
-        self.chance[at] = share[back] + trie.left_over(level, contexts)[again] * self.chance[at]
+        left = trie.left_over(level, keys >> 32)
+        self.chance[at] = share[back] + left[back] * self.chance[at]
         self.number = np.full(len(text), -1, np.int64)
         self.number[at] = number[back]
 
@@ -191,22 +224,30 @@ def _word_slice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(batches) or [pd.DataFrame({"key": [], "n": []})])
     if len(rows):
         key, n = rows["key"].to_numpy(np.int64), rows["n"].to_numpy()
-        yield _pack(int(key[0]), len(key), {"hash": key, "count": n.astype(np.int64 if n.max() >> 32 else np.uint32)})
+        yield _pack(int(key[0]), len(key), {"hash": key, **_pack_counts(n)})
 
 
-def _next_slice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches) or [pd.DataFrame({"key": []})])
-    if len(rows):
-        key = rows["key"].to_numpy(np.int64)
-        context = (key >> 32) - (key[0] >> 32)
-        starts = np.searchsorted(context, np.arange(context[-1] + 2))
+def _next_slice(saved: SavedTrie):
+    """Builder of slices one level below those saved."""
+
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches) or [pd.DataFrame({"key": []})])
+        if not len(rows):
+            return
+        trie = saved.open()
+        key, n = rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+        context = key >> 32
+        total = trie.counts(len(trie.levels) - 1, context)
+        context = context - context[0]
         left = np.full(context[-1] + 1, 255, np.uint8)
-        left[context] = np.clip(np.round(rows["left"].to_numpy() * 255), 1, 255)
+        left[context] = np.clip(np.round((1 - rows["seen"].to_numpy() / total) * 255), 1, 255)
         yield _pack(int(key[0]), len(key), {
-            "word": (key & 0xFFFFFFFF).astype(np.uint32), "share": _quantise(rows["share"].to_numpy()), "left": left,
-            **elias_fano.encode(starts),
+            "word": (key & 0xFFFFFFFF).astype(np.uint32), "share": _quantise((n - DISCOUNT) / total), "left": left,
+            **_pack_counts(n), **elias_fano.encode(np.searchsorted(context, np.arange(context[-1] + 2))),
         })
 
+    return build
+
 
 _OPEN: dict[tuple, Trie] = {}
 
@@ -284,11 +325,11 @@ def _counted(texts: DataFrame, keys) -> DataFrame:
 
 def _words(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     begins = np.append(True, text[1:] != text[:-1])
-    return np.unique(hashes[~begins], return_counts=True)
+    return _tally(hashes[~begins])
 
 
 def _next_words(saved: SavedTrie, least: int):
-    """Counter of the n-grams one longer than the trie's, and of their contexts (word 0)."""
+    """Counter of the n-grams one longer than the trie's whose two parts are in it."""
 
     def keys(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         trie = saved.open()
@@ -299,9 +340,8 @@ def _next_words(saved: SavedTrie, least: int):
             walk.deepen(trie, level, text)
             common = walk.number >= 0
         context = walk.contexts(text)
-        total = context[context >= 0] << 32
         both = (context >= 0) & common
-        return np.unique(np.concatenate([total, context[both] << 32 | walk.word[both]]), return_counts=True)
+        return _tally(context[both] << 32 | walk.word[both])
 
     return keys
 
@@ -309,29 +349,27 @@ def _next_words(saved: SavedTrie, least: int):
 def train(texts: DataFrame, order: int = ORDER, least: int = MIN_COUNT) -> SavedTrie:
     """Count all of ``texts`` (column ``text``) and save the trie of the given order."""
     spark = texts.sparkSession
-    ensure_checkpoint_dir(spark)
     folder = job_dir(spark, "ngram-trie")
-    counts = _counted(texts, _words).checkpoint(eager=True)
+    counts = _written(_counted(texts, _words), f"{folder}/words")
     total = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
     saved = SavedTrie((_save(counts, _word_slice, total[1], f"{folder}/1"),), total[0] or 0, total[1])
     for level in range(2, order + 1):
-        kept = _counted(texts, _next_words(saved, least)).filter(
-            (F.col("n") >= least) | (F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)) == 0)
-        ).withColumn("context", F.shiftright("key", 32)).checkpoint(eager=True)
-        is_total = F.col("key") == F.shiftleft("context", 32)
-        sums = kept.groupBy("context").agg(
-            F.sum(F.when(is_total, F.col("n"))).alias("total"),
-            F.sum(F.when(~is_total, F.col("n") - DISCOUNT)).alias("seen"),
-        ).filter(F.col("seen").isNotNull())
-        rows = kept.filter(~is_total).join(sums, "context").select(
-            "key", ((F.col("n") - DISCOUNT) / F.col("total")).alias("share"),
-            (1 - F.col("seen") / F.col("total")).alias("left"),
-        ).checkpoint(eager=True)
-        names = _save(rows, _next_slice, rows.count(), f"{folder}/{level}")
+        kept = _written(
+            _counted(texts, _next_words(saved, least)).filter(F.col("n") >= least).withColumn(
+                "context", F.shiftright("key", 32)
+            ), f"{folder}/{level}-grams",
+        )
+        seen = kept.groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("seen"))
+        names = _save(kept.join(seen, "context"), _next_slice(saved), kept.count(), f"{folder}/{level}")
         saved = SavedTrie((*saved.files, names), saved.tokens, saved.words)
     return saved
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def score_texts(
     docs: DataFrame, saved: SavedTrie, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

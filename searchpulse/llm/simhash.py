@@ -158,19 +158,22 @@ def _forest(left: np.ndarray, right: np.ndarray, max_bits: int) -> np.ndarray:
 def _dense_links(index: DataFrame, lookup: DataFrame, dense: DataFrame, max_bits: int) -> DataFrame:
     """Links under keys with many fingerprints, from block comparisons."""
     blocks = F.ceil(F.col("n") / BLOCK)
-    salted = lambda df, mine, other: df.join(dense, "key").select(
-        "key", "fp",
-        F.pmod(F.xxhash64("fp"), blocks).alias(mine),
-        F.explode(F.sequence(F.lit(0).cast("long"), (blocks - 1).cast("long"))).alias(other),
-    )
-    left, right = salted(index, "i", "j"), salted(lookup, "j", "i")
+
+    def dealt(df: DataFrame, mine: str, other: str) -> DataFrame:
+        """Rows dealt to blocks of their own side, once for each block of the other side."""
+        return df.join(dense, "key").select(
+            F.col("key").alias(f"key_{mine}"), F.col("fp").alias(f"fp_{mine}"),
+            F.pmod(F.xxhash64("fp"), blocks).alias(f"{mine}_{mine}"),
+            F.explode(F.sequence(F.lit(0).cast("long"), (blocks - 1).cast("long"))).alias(f"{other}_{mine}"),
+        )
 
     def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        x, y = (np.unique(d["fp"].to_numpy(np.int64).view(np.uint64)) for d in (a, b))
+        x, y = (np.unique(d.to_numpy(np.int64).view(np.uint64)) for d in (a["fp_i"], b["fp_j"]))
         pairs = _forest(x, y, max_bits) if len(x) and len(y) else np.empty((0, 2), int)
         return pd.DataFrame({"a": x[pairs[:, 0]].view(np.int64), "b": y[pairs[:, 1]].view(np.int64)})
 
-    return left.groupBy("key", "i", "j").cogroup(right.groupBy("key", "i", "j")).applyInPandas(
+    left, right = dealt(index, "i", "j"), dealt(lookup, "j", "i")
+    return left.groupBy("key_i", "i_i", "j_i").cogroup(right.groupBy("key_j", "i_j", "j_j")).applyInPandas(
         compare, "a long, b long"
     )
 
