@@ -21,7 +21,6 @@ return only the links of a spanning forest, which leaves the components the same
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
 
