@@ -17,14 +17,11 @@ steps that both shrink the data before it moves:
 2. among the few categories left per key, a ``row_number`` window picks the
    winner (highest packed key, then lowest category) and the packed key is
    decoded back into the columns.
-
-:func:`dedupe_observations` is the general form for any ordering (one
-shuffle of every row and a sort).
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,24 +87,6 @@ def latest_first() -> list[Column]:
     ]
 
 
-def dedupe_observations(
-    df: DataFrame,
-    keys: Sequence[str] = SILVER_KEYS,
-    order: Sequence[Column] | None = None,
-) -> DataFrame:
-    """One row per key (NULL a value in each key column), the first by ``order``.
-
-    Defaults to :func:`latest_first`. Column order is kept.
-    """
-    order = latest_first() if order is None else list(order)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return (
-        df.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .drop("_rn")
-    )
-
-
 # The packed sort key: ingested_at in microseconds, then the score, then a
 # code for is_partial (2 = false, 1 = true, 0 = NULL), in one DECIMAL(38, 0).
 _SCORE_SCALE = 10**11
@@ -133,7 +112,9 @@ def dedupe_latest(rows: DataFrame, with_partial: bool = False) -> DataFrame:
     (both hold after the silver row rules, which run first).
     """
     best = rows.groupBy(*SILVER_KEYS, "category").agg(F.max(_pack(with_partial)).alias("_best"))
-    w = Window.partitionBy(*SILVER_KEYS).orderBy(F.col("_best").desc(), F.col("category").asc_nulls_last())
+    # is_partial only chooses among rows of one category; the category decides before it.
+    rank = F.floor(F.col("_best") / _PARTIAL_SCALE) if with_partial else F.col("_best")
+    w = Window.partitionBy(*SILVER_KEYS).orderBy(rank.desc(), F.col("category").asc_nulls_last())
     top = best.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
     key = F.col("_best")
     out = {}

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchpulse.functions import normalize_query
+from searchpulse.functions import normalize_query, utc_date
 from searchpulse.operators.common import join_null_safe
 from searchpulse.operators.forecast_kernel import forecast_group
 from searchpulse.operators.metrics import monthly_means
@@ -94,7 +94,7 @@ def series_labels(monthly: DataFrame) -> DataFrame:
     )
 
 
-def yearly_profiles(monthly: DataFrame, min_months: int = 12) -> DataFrame:
+def yearly_profiles(monthly: DataFrame) -> DataFrame:
     """Per series the 12-value yearly curve: mean per calendar month divided by
     the series mean (1.0 where a calendar month is missing or the mean is 0)."""
     per_cm = monthly.withColumn("cm", F.month("month")).groupBy("keyword", "geo").pivot(
@@ -103,7 +103,7 @@ def yearly_profiles(monthly: DataFrame, min_months: int = 12) -> DataFrame:
     sizes = monthly.groupBy("keyword", "geo").agg(
         F.count(F.lit(1)).alias("months"), F.avg("m").alias("_mean")
     )
-    joined = join_null_safe(per_cm, sizes, SERIES_KEYS).filter(F.col("months") >= min_months)
+    joined = join_null_safe(per_cm, sizes, SERIES_KEYS)
     cols = [
         F.coalesce(F.try_divide(F.col(str(i)), F.nullif(F.col("_mean"), F.lit(0.0))), F.lit(1.0))
         .alias(f"m{i:02d}")
@@ -112,10 +112,11 @@ def yearly_profiles(monthly: DataFrame, min_months: int = 12) -> DataFrame:
     return joined.select("keyword", "geo", "months", *cols)
 
 
-def shape_clusters(monthly: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+def shape_clusters(monthly: DataFrame, k: int = 4, seed: int = 7, min_months: int = 12) -> DataFrame:
     """Group series by the shape of their yearly curve with k-means (Spark ML)
     on the normalised 12-month profile. Returns each series' cluster, the
-    calendar month its curve peaks in, and the profile itself."""
+    calendar month its curve peaks in, and the profile itself. Series of fewer than
+    ``min_months`` months have no full curve: their cluster is NULL."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -126,8 +127,10 @@ def shape_clusters(monthly: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     # instead of recomputing silver.
     ensure_checkpoint_dir(monthly.sparkSession)
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(profiles).checkpoint(eager=True)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
-    assigned = model.transform(vectors)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(
+        vectors.filter(F.col("months") >= min_months)
+    )
+    assigned = model.transform(vectors).withColumn("cluster", F.when(F.col("months") >= min_months, F.col("cluster")))
     peak = F.array_position(F.array(*names), F.array_max(F.array(*names))).cast("int")
     return assigned.select(
         "keyword", "geo", F.col("cluster").cast("int").alias("cluster"), "months",
@@ -191,7 +194,7 @@ def validate_breakouts(breakouts: DataFrame, silver: DataFrame, recent_weeks: in
     jump); ``flat`` otherwise; ``no_series`` when the query has no series.
     """
     b = breakouts.withColumn("_q", normalize_query("query")).withColumn(
-        "_day", F.to_date("fetched_at")
+        "_day", utc_date("fetched_at")
     )
     s = silver.select(F.col("keyword").alias("_q"), F.col("geo").alias("_sgeo"), "date", "interest_value")
     joined = b.join(

@@ -44,7 +44,7 @@ def bronze_ingest(spark: SparkSession, root: str, ingested_at=DEFAULT_RUN_TIME,
     out = job_dir(spark, "bronze_ingest", run)
     path = f"{out}/bronze"
     append_evolving(rows, path)
-    register_table(spark, "bronze_trends", path, namespace="searchpulse_bronze",
+    register_table(spark, "bronze_trends", path, BRONZE, namespace="searchpulse_bronze",
                    namespace_location=f"{out}/catalog")
     return read_table(spark, path, merge_schema=True).select(*BRONZE.fieldNames())
 

@@ -70,8 +70,9 @@ def gold_monthly_notebook(
     """Monthly index with growth (rows with a prior-year value), written over the gold table."""
     out = job_dir(spark, "gold_monthly_notebook", run)
     path = f"{out}/gold"
-    overwrite_table(gold_notebook_rows(spark, root, updated_at), path)
-    register_table(spark, "gold_trade_scale", path, namespace="searchpulse_gold",
+    gold = gold_notebook_rows(spark, root, updated_at)
+    overwrite_table(gold, path)
+    register_table(spark, "gold_trade_scale", path, gold.schema, namespace="searchpulse_gold",
                    namespace_location=f"{out}/catalog")
     return spark.read.parquet(path)
 
@@ -155,7 +156,6 @@ def silver_declarative(
 
 def silver_clean_upsert(
     spark: SparkSession, root: str, cleaned_at=DEFAULT_RUN_TIME, run: str | None = None,
-    run_id: str = "silver-clean",
 ) -> DataFrame:
     """Quality report on raw bronze, notebook cleaning, NULL-safe upsert into silver.
 
@@ -165,10 +165,9 @@ def silver_clean_upsert(
     out = job_dir(spark, "silver_clean_upsert", run)
     overwrite_table(quality.quality_report(bronze), f"{out}/quality_report")
     silver = clean.silver_notebook(bronze, cleaned_at)
-    upsert(spark, silver, f"{out}/silver", clean.SILVER_KEYS, run_id=run_id, schema=SILVER,
-           null_safe=True, partition_by=["date"], check_unique=False)
-    register_table(spark, "silver_trends", f"{out}/silver", namespace="searchpulse_silver",
-                   namespace_location=f"{out}/catalog")
+    upsert(spark, silver, f"{out}/silver", clean.SILVER_KEYS, null_safe=True, partition_by=["date"], check_unique=False)
+    register_table(spark, "silver_trends", f"{out}/silver", SILVER, namespace="searchpulse_silver",
+                   namespace_location=f"{out}/catalog", partition_by=["date"])
     return spark.read.schema(SILVER).parquet(f"{out}/silver").select(*SILVER.fieldNames())
 
 
@@ -181,9 +180,8 @@ def silver_upsert_plain(spark: SparkSession, root: str, run: str | None = None)
     path = f"{job_dir(spark, 'silver_upsert_plain', run)}/silver"
     schema = SILVER
     cols = [c for c in schema.fieldNames() if c != "cleaned_at"]
-    for run_id in ("first", "second"):
-        upsert(spark, silver, path, clean.SILVER_KEYS, run_id=run_id, null_safe=False,
-               check_unique=False)
+    for _ in range(2):
+        upsert(spark, silver, path, clean.SILVER_KEYS, null_safe=False, check_unique=False)
     return spark.read.parquet(path).select(*cols)
 
 

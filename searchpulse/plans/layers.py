@@ -6,7 +6,7 @@ NULL-safe keys, overwrites gold from silver, and registers the three tables.
 
 Every step is restartable: the bronze append overwrites the run's own
 partition, the silver upsert stages its merged partitions under the run id
-and reuses them on a rerun, and gold is a pure function of silver. Stopping
+and a rerun publishes what a stopped one left, and gold is a pure function of silver. Stopping
 anywhere and rerunning the same run id yields the same three tables.
 """
 
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from searchpulse.operators import clean, metrics
 from searchpulse.schemas import BRONZE, SILVER
@@ -24,6 +25,7 @@ from searchpulse.sources import interest
 from searchpulse.sources.tables import path_exists, read_table
 
 RUN_COLUMN = "run_id"
+RUN_FIELD = StructField(RUN_COLUMN, StringType())
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class LayerPaths:
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """The bronze table: every run's rows, columns reconciled across runs."""
-    return read_table(spark, path, merge_schema=True)
+    return read_table(spark, path, schema=StructType([*BRONZE.fields, RUN_FIELD]))
 
 
 def check_run_time(spark: SparkSession, paths: LayerPaths, run_id: str, run_time) -> None:
@@ -69,17 +71,27 @@ def refresh_layers(
 
     bronze = read_bronze(spark, paths.bronze).select(*BRONZE.fieldNames())
     silver = clean.silver_notebook(bronze, run_time)
-    upsert(spark, silver, paths.silver, clean.SILVER_KEYS, run_id=run_id, schema=SILVER,
-           null_safe=True, partition_by=["date"], check_unique=False)
+    upsert(spark, silver, paths.silver, clean.SILVER_KEYS, null_safe=True, partition_by=["date"], check_unique=False)
 
     stored = spark.read.schema(SILVER).parquet(paths.silver).select(*SILVER.fieldNames())
-    overwrite_table(metrics.gold_notebook(stored, run_time), paths.gold)
+    gold = metrics.gold_notebook(stored, run_time)
+    overwrite_table(gold, paths.gold)
 
-    for name, path in (("bronze_trends", paths.bronze), ("silver_trends", paths.silver),
-                       ("gold_trade_scale", paths.gold)):
-        register_table(spark, name, path, namespace=paths.namespace,
-                       namespace_location=paths.namespace_location)
-    return spark.read.parquet(paths.gold)
+    register_layers(spark, paths, StructType([*BRONZE.fields, RUN_FIELD]), SILVER, gold.schema, [RUN_COLUMN])
+    return spark.read.schema(gold.schema).parquet(paths.gold)
+
+
+def register_layers(
+    spark: SparkSession, paths: LayerPaths, bronze: StructType, silver: StructType, gold: StructType,
+    bronze_partitions: list[str] | None = None,
+) -> None:
+    """Register the three tables; silver is partitioned by date."""
+    for name, path, schema, parts in (
+        ("bronze_trends", paths.bronze, bronze, bronze_partitions), ("silver_trends", paths.silver, silver, ["date"]),
+        ("gold_trade_scale", paths.gold, gold, None),
+    ):
+        register_table(spark, name, path, schema, namespace=paths.namespace,
+                       namespace_location=paths.namespace_location, partition_by=parts)
 
 
 def refresh_declarative(
@@ -95,14 +107,12 @@ def refresh_declarative(
     failures are written beside silver. Returns the gold table."""
     bronze = interest.bronze_ingest(responses, catalog, run_time)
     overwrite_table(bronze, paths.bronze)
-    stored_bronze = spark.read.parquet(paths.bronze)
+    stored_bronze = spark.read.schema(bronze.schema).parquet(paths.bronze)
     silver, failures = clean.silver_declarative(stored_bronze, run_time)
     overwrite_table(silver, paths.silver, partition_by=["date"])
     overwrite_table(failures, f"{paths.silver.rstrip('/')}__expectations")
-    stored_silver = spark.read.parquet(paths.silver)
-    overwrite_table(metrics.gold_declarative(stored_silver, run_time), paths.gold)
-    for name, path in (("bronze_trends", paths.bronze), ("silver_trends", paths.silver),
-                       ("gold_trade_scale", paths.gold)):
-        register_table(spark, name, path, namespace=paths.namespace,
-                       namespace_location=paths.namespace_location)
-    return spark.read.parquet(paths.gold)
+    stored_silver = spark.read.schema(silver.schema).parquet(paths.silver)
+    gold = metrics.gold_declarative(stored_silver, run_time)
+    overwrite_table(gold, paths.gold)
+    register_layers(spark, paths, bronze.schema, silver.schema, gold.schema)
+    return spark.read.schema(gold.schema).parquet(paths.gold)

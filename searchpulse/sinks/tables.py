@@ -6,22 +6,24 @@ atomic, and assume one writer per table:
 
 * a run appends by overwriting its own ``run_id`` partition, so rerunning a
   run never appends twice;
-* an upsert first writes the merged rows of the affected partitions to a
-  staging folder named after the run, then overwrites just those partitions
-  from it. A rerun that finds complete staging output reuses it, so a stop
-  between the two steps loses nothing.
+* an upsert first writes the merged rows of the affected partitions to the
+  table's staging folder, then overwrites just those partitions from it and
+  removes the folder. An upsert that finds complete staging output of a stopped
+  one publishes it before its own rows, so a stop between the two steps loses
+  nothing and old staging never stands in for new data.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from searchpulse.sources.tables import path_exists
+from searchpulse.session import ensure_checkpoint_dir
+from searchpulse.sources.tables import path_exists, remove_folder
 
 log = logging.getLogger(__name__)
 
@@ -88,32 +90,29 @@ def register_table(
     spark: SparkSession,
     name: str,
     path: str,
+    schema: StructType,
     fmt: str = "parquet",
     namespace: str | None = None,
     namespace_location: str | None = None,
+    partition_by: Sequence[str] | None = None,
 ) -> str:
     """Create the namespace if missing and expose ``path`` as table ``name``.
 
-    Idempotent: an existing registration is kept when it already points at
-    ``path`` and replaced (metadata only; the table is external) otherwise.
-    Returns the qualified name.
+    The schema is given, so a table without rows can be registered too. An existing registration
+    is replaced (metadata only; the table is external). Partitions on disk are added to the
+    catalog each time, those of later runs included. Returns the qualified name.
     """
     qualified = name
     if namespace:
         location = f" LOCATION '{namespace_location}'" if namespace_location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`{location}")
         qualified = f"`{namespace}`.`{name}`"
-    if spark.catalog.tableExists(qualified.replace("`", "")):
-        current = [
-            r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
-            if r["col_name"] == "Location"
-        ]
-        if current and current[0]["data_type"].rstrip("/").endswith(path.rstrip("/").split(":")[-1]):
-            if fmt == "parquet":
-                spark.sql(f"REFRESH TABLE {qualified}")
-            return qualified
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING {fmt} LOCATION '{path}'")
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {qualified} ({columns}) USING {fmt}{parts} LOCATION '{path}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(qualified)
     return qualified
 
 
@@ -143,13 +142,42 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path + "/_SUCCESS")
 
 
+def _publish(staged: DataFrame, path: str, fmt: str, partition_by: Sequence[str] | None) -> None:
+    """Overwrite the table, or only the partitions that ``staged`` holds."""
+    if not partition_by:
+        overwrite_table(staged, path, fmt)
+        return
+    (
+        _rebalanced(staged, partition_by).write.format(fmt)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .save(path)
+    )
+
+
+def _through_staging(
+    spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] | None, fmt: str,
+    merge: Callable[[DataFrame | None], DataFrame],
+) -> None:
+    """Replace the table at ``path`` by ``merge(table)``, restartable at any point.
+
+    The merged rows are staged first. If a stopped call left complete staging output,
+    that is published before the merge reads the table."""
+    staging = f"{path.rstrip('/')}__staging"
+    read = lambda folder: spark.read.format(fmt).schema(schema).load(folder).select(*schema.fieldNames())
+    if _complete(spark, staging):
+        _publish(read(staging), path, fmt, partition_by)
+    overwrite_table(merge(read(path) if path_exists(spark, path) else None), staging, fmt, partition_by)
+    _publish(read(staging), path, fmt, partition_by)
+    remove_folder(spark, staging)
+
+
 def upsert(
     spark: SparkSession,
     source: DataFrame,
     path: str,
     keys: Sequence[str],
-    run_id: str,
-    schema: StructType | None = None,
     null_safe: bool = False,
     partition_by: Sequence[str] | None = None,
     check_unique: bool = True,
@@ -161,43 +189,27 @@ def upsert(
     is created on first use. With ``partition_by`` (columns that are part of
     the key, such as ``date``) only partitions present in ``source`` are read
     and rewritten; the semi-join on the partition column lets the scan prune
-    the others.
+    the others. The source is computed once and read back from the shared folder.
 
     ``check_unique`` rejects a source holding a key twice (one extra job);
     pass ``False`` when the source is de-duplicated by construction.
     """
+    ensure_checkpoint_dir(spark)
+    source = source.checkpoint(eager=True)
     if check_unique:
         dupes = source.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).count()
         if dupes:
             raise ValueError(f"upsert source holds duplicate keys on {list(keys)}")
-    staging = f"{path.rstrip('/')}__staging/{run_id}"
-    if not _complete(spark, staging):
-        if not path_exists(spark, path):
-            overwrite_table(source, path, fmt, partition_by)
-            return
-        reader = spark.read.format(fmt)
-        if schema is not None:
-            reader = reader.schema(schema)
-        target = reader.load(path).select(*source.columns)
+
+    def merge(target: DataFrame | None) -> DataFrame:
+        if target is None:
+            return source
         if partition_by:
             touched = source.select(*partition_by).distinct()
             target = target.join(touched, list(partition_by), "left_semi").select(*source.columns)
-        merged = merge_rows(target, source, keys, null_safe)
-        overwrite_table(merged, staging, fmt, partition_by)
-    staged = spark.read.format(fmt)
-    if schema is not None:
-        staged = staged.schema(schema)
-    staged_df = staged.load(staging).select(*source.columns)
-    if partition_by:
-        (
-            _rebalanced(staged_df, partition_by).write.format(fmt)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .save(path)
-        )
-    else:
-        overwrite_table(staged_df, path, fmt)
+        return merge_rows(target, source, keys, null_safe)
+
+    _through_staging(spark, path, source.schema, partition_by, fmt, merge)
 
 
 def export_csv(df: DataFrame, folder: str, label: str, stamp: str) -> str | None:
@@ -226,9 +238,7 @@ def merge_best(
     path: str,
     keys: Sequence[str],
     order: Sequence,
-    token: str,
     partition_by: Sequence[str],
-    schema: StructType | None = None,
     fmt: str = "parquet",
 ) -> None:
     """Merge ``batch`` into the table at ``path`` keeping, per key, the best row
@@ -236,33 +246,18 @@ def merge_best(
 
     Keeping the best row is idempotent and order-independent, so a batch
     replayed after a failure, or batches arriving out of order, leave the same
-    table. Only the partitions ``batch`` touches are read and rewritten; the
-    merged partitions are staged under ``token`` first, so a stop between
-    staging and overwrite is completed by the replay.
+    table. Only the partitions ``batch`` touches are read and rewritten. The batch is
+    computed once; reduce it to one row per key first where that is cheap.
     """
-    from pyspark.sql import Window
+    ensure_checkpoint_dir(spark)
+    batch = batch.checkpoint(eager=True)
 
-    staging = f"{path.rstrip('/')}__staging/{token}"
-    cols = batch.columns
-    if not _complete(spark, staging):
+    def merge(stored: DataFrame | None) -> DataFrame:
         rows = batch
-        if path_exists(spark, path):
-            reader = spark.read.format(fmt)
-            if schema is not None:
-                reader = reader.schema(schema)
-            stored = reader.load(path).select(*cols)
+        if stored is not None:
             touched = batch.select(*partition_by).distinct()
-            rows = stored.join(touched, list(partition_by), "left_semi").select(*cols).unionByName(batch)
+            rows = stored.join(touched, list(partition_by), "left_semi").select(*batch.columns).unionByName(batch)
         w = Window.partitionBy(*keys).orderBy(*order)
-        best = rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-        overwrite_table(best, staging, fmt, partition_by)
-    staged = spark.read.format(fmt)
-    if schema is not None:
-        staged = staged.schema(schema)
-    (
-        _rebalanced(staged.load(staging).select(*cols), partition_by).write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .save(path)
-    )
+        return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+    _through_staging(spark, path, batch.schema, partition_by, fmt, merge)

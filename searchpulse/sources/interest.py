@@ -148,12 +148,3 @@ def interest_wide(responses: DataFrame) -> DataFrame:
         "keywords",
         F.transform("keywords", lambda k: F.try_element_at(F.col("p.scores"), k)).alias("values"),
     )
-
-
-def pivot_keywords(long: DataFrame, keywords: list[str], ids: Iterable[str] = ("date",)) -> DataFrame:
-    """Long rows of one request -> wide (``ids`` plus one column per keyword).
-
-    The keyword list is explicit, so Spark plans the pivot without a pass to
-    find the distinct values.
-    """
-    return long.groupBy(*ids).pivot("keyword", keywords).agg(F.first("interest_value"))

@@ -13,7 +13,7 @@ scales with the number of files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchpulse.functions import region_from_path
@@ -29,6 +29,31 @@ SEARCH_FIELDS = (
 )
 
 
+def _kind(value: Column, field: str) -> Column:
+    """Type of a field of a JSON object; NULL if it is absent, ``VOID`` for a JSON null."""
+    return F.schema_of_variant(F.try_variant_get(value, f"$.{field}", "variant"))
+
+
+def _is_payload(value: Column) -> Column:
+    """Whether a JSON object is empty or has the fields of a payload with the right types."""
+    lists = [_kind(value, f) for f in ("trending_searches", "realtime_searches")]
+    others = [_kind(value, f) for f in ("search_metadata", "error")]
+    right = F.lit(True)
+    for kind in lists:
+        right = right & F.coalesce(kind.startswith("ARRAY") | (kind == "VOID"), F.lit(True))
+    known = F.coalesce(*lists, *others).isNotNull()
+    return (F.to_json(value) == "{}") | (known & right)
+
+
+def _all_dated(value: Column) -> Column:
+    """Whether every element of a JSON list is an object with a date or data, its data a payload."""
+    elements = F.try_variant_get(value, "$", "array<variant>")
+    data = lambda e: F.try_variant_get(e, "$.data", "variant")
+    return F.forall(elements, lambda e: F.when(data(e).isNull(), _kind(e, "date").isNotNull()).otherwise(
+        (F.schema_of_variant(data(e)) == "VOID") | _is_payload(data(e))
+    ))
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """Per file: ``status`` ('ok', 'bad'), ``reason`` for bad files, and
     ``payloads``: array of (element, snapshot_date, payload) in document order
@@ -58,8 +83,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(F.col("_v").isNull(), F.lit("invalid JSON"))
-        .when((F.col("_first") == "[") & F.col("_list").isNull(), F.lit("list elements are not {date, data} objects"))
-        .when((F.col("_first") == "{") & F.col("_obj").isNull(), F.lit("object is not a payload"))
+        .when((F.col("_first") == "[") & (F.col("_list").isNull() | ~_all_dated(F.col("_v"))), F.lit("list elements are not {date, data} objects"))
+        .when((F.col("_first") == "{") & (F.col("_obj").isNull() | ~_is_payload(F.col("_v"))), F.lit("object is not a payload"))
         .when(~F.col("_first").isin("[", "{"), F.lit("neither a list nor an object"))
     )
     return parsed.select(

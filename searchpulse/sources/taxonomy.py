@@ -10,7 +10,8 @@ the work is spread over all nodes of all exports and never held by one task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from searchpulse.session import ensure_checkpoint_dir
 
 NODE_COLUMNS = (
     "export_id", "node_path", "id", "name", "full_path", "depth", "parent_id", "parent_name",
@@ -46,17 +47,7 @@ SELECT export_id, node_path, id, name, full_path, depth, parent_id, parent_name
 """
 
 
-def read_taxonomy(exports: DataFrame) -> DataFrame:
-    """Landed exports whose document parses and has children: export_id,
-    fetched_at and the tree as a VARIANT. ``{}`` gives no row."""
-    tree = F.try_parse_json("body")
-    return exports.select("export_id", "fetched_at", tree.alias("tree")).filter(
-        F.coalesce(F.size(F.try_variant_get("tree", "$.children", "array<variant>")), F.lit(0)) > 0
-    )
-
-
-# Recursion depth allowed when no maximum depth is given.
-UNLIMITED_DEPTH = 1_000
+_LIMITS = ("spark.sql.cteRecursionRowLimit", "spark.sql.cteRecursionLevelLimit")
 
 
 def taxonomy_nodes(exports: DataFrame, max_depth: int | None = None) -> DataFrame:
@@ -68,19 +59,17 @@ def taxonomy_nodes(exports: DataFrame, max_depth: int | None = None) -> DataFram
     Bodies that are ``{}``, lack children or are not JSON give no rows.
     """
     spark = exports.sparkSession
-    depth_limit = UNLIMITED_DEPTH if max_depth is None else int(max_depth)
-    # The recursion row cap guards against runaway queries; a taxonomy's size
-    # is bounded by its documents, so it is lifted for this query.
-    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
-    if spark.conf.get("spark.sql.cteRecursionLevelLimit") not in (None, "-1"):
-        level = int(spark.conf.get("spark.sql.cteRecursionLevelLimit"))
-        if max_depth is None or level <= depth_limit:
-            spark.conf.set("spark.sql.cteRecursionLevelLimit", str(max(level, UNLIMITED_DEPTH + 1)))
-    return spark.sql(
-        _NODES_SQL.replace("{max_depth}", str(depth_limit)),
-        exports=exports.select("export_id", "body"),
-    )
-
-
-# The flattening of a category tree into node rows, under its descriptive name.
-taxonomy_flatten = taxonomy_nodes
+    ensure_checkpoint_dir(spark)
+    before = {name: spark.conf.get(name) for name in _LIMITS}
+    # The limits guard against endless recursion; here the documents bound it. The rows are
+    # computed once, and the session's settings are put back.
+    try:
+        for name in _LIMITS:
+            spark.conf.set(name, "-1")
+        return spark.sql(
+            _NODES_SQL.replace("{max_depth}", str((1 << 31) - 1 if max_depth is None else int(max_depth))),
+            exports=exports.select("export_id", "body"),
+        ).checkpoint(eager=True)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -31,22 +31,22 @@ def _read(spark, path):
 def test_plain_upsert_inserts_null_keys_again(spark, scratch):
     path = f"{scratch}/silver"
     src = _silver(spark, ROWS)
-    upsert(spark, src, path, clean.SILVER_KEYS, run_id="a", null_safe=False)
-    upsert(spark, src, path, clean.SILVER_KEYS, run_id="b", null_safe=False)
+    upsert(spark, src, path, clean.SILVER_KEYS, null_safe=False)
+    upsert(spark, src, path, clean.SILVER_KEYS, null_safe=False)
     assert _read(spark, path).count() == 4
 
 
 @pytest.mark.parametrize("partition_by", [None, ["date"]])
 def test_null_safe_upsert_is_idempotent_and_replaces_rows(spark, scratch, partition_by):
     path = f"{scratch}/silver"
-    upsert(spark, _silver(spark, ROWS), path, clean.SILVER_KEYS, run_id="a", null_safe=True,
-           schema=SILVER, partition_by=partition_by)
-    upsert(spark, _silver(spark, ROWS), path, clean.SILVER_KEYS, run_id="b", null_safe=True,
-           schema=SILVER, partition_by=partition_by)
+    upsert(spark, _silver(spark, ROWS), path, clean.SILVER_KEYS, null_safe=True,
+           partition_by=partition_by)
+    upsert(spark, _silver(spark, ROWS), path, clean.SILVER_KEYS, null_safe=True,
+           partition_by=partition_by)
     assert _read(spark, path).count() == 3
     changed = _silver(spark, [(date(2024, 1, 7), "beta", 99, None), (date(2024, 2, 4), "gamma", 1, "FR")])
-    upsert(spark, changed, path, clean.SILVER_KEYS, run_id="c", null_safe=True,
-           schema=SILVER, partition_by=partition_by)
+    upsert(spark, changed, path, clean.SILVER_KEYS, null_safe=True,
+           partition_by=partition_by)
     got = {(r.keyword, r.interest_value) for r in _read(spark, path).collect()}
     assert got == {("alpha", 60), ("alpha", 0), ("beta", 99), ("gamma", 1)}
 
@@ -54,18 +54,37 @@ def test_null_safe_upsert_is_idempotent_and_replaces_rows(spark, scratch, partit
 def test_upsert_rejects_duplicate_source_keys(spark, scratch):
     src = _silver(spark, ROWS + [ROWS[0]])
     with pytest.raises(ValueError):
-        upsert(spark, src, f"{scratch}/silver", clean.SILVER_KEYS, run_id="a")
+        upsert(spark, src, f"{scratch}/silver", clean.SILVER_KEYS)
 
 
-def test_restart_reuses_complete_staging(spark, scratch):
+@pytest.mark.parametrize("partition_by", [None, ["date"]])
+def test_repeated_upserts_keep_the_newest_rows(spark, scratch, partition_by):
+    path = f"{scratch}/silver"
+    for score in (60, 61, 62):
+        upsert(spark, _silver(spark, [(date(2024, 1, 7), "alpha", score, "US")]), path, clean.SILVER_KEYS,
+               null_safe=True, partition_by=partition_by)
+        assert [r.interest_value for r in _read(spark, path).collect()] == [score]
+
+
+def test_upsert_publishes_what_a_stopped_one_staged(spark, scratch):
     path = f"{scratch}/silver"
-    upsert(spark, _silver(spark, ROWS), path, clean.SILVER_KEYS, run_id="a", null_safe=True, schema=SILVER)
-    newer = _silver(spark, [(date(2024, 1, 7), "alpha", 61, "US")])
-    upsert(spark, newer, path, clean.SILVER_KEYS, run_id="b", null_safe=True, schema=SILVER)
-    # A rerun of run "b" finds its staged merge and leaves the same table.
-    upsert(spark, newer, path, clean.SILVER_KEYS, run_id="b", null_safe=True, schema=SILVER)
+    upsert(spark, _silver(spark, ROWS), path, clean.SILVER_KEYS, null_safe=True)
+    # Staged completely, then stopped before the table was overwritten.
+    _silver(spark, [*ROWS, (date(2024, 3, 3), "staged", 5, "US")]).write.parquet(f"{path}__staging")
+    upsert(spark, _silver(spark, [(date(2024, 1, 7), "alpha", 61, "US")]), path, clean.SILVER_KEYS, null_safe=True)
     got = sorted((r.keyword, r.interest_value) for r in _read(spark, path).collect())
-    assert got == [("alpha", 0), ("alpha", 61), ("beta", 30)]
+    assert got == [("alpha", 0), ("alpha", 61), ("beta", 30), ("staged", 5)]
+
+
+def test_registered_table_shows_all_partitions(spark, scratch):
+    path = f"{scratch}/silver"
+    for rows in ([], ROWS, [(date(2024, 5, 5), "later", 7, "US")]):
+        upsert(spark, _silver(spark, rows), path, clean.SILVER_KEYS, null_safe=True, partition_by=["date"])
+        name = register_table(spark, "parts", path, SILVER, namespace="sp_parts",
+                              namespace_location=f"{scratch}/ns", partition_by=["date"])
+        spark.catalog.refreshTable(name)
+        assert spark.table(name).count() == _read(spark, path).count()
+    assert spark.table(name).count() == 4
 
 
 def test_append_run_is_at_most_once(spark, scratch):
@@ -89,7 +108,7 @@ def test_merge_best_is_order_independent(spark, scratch):
     for name, batches in (("ab", [a, b]), ("ba", [b, a])):
         path = f"{scratch}/{name}"
         for i, batch in enumerate(batches):
-            merge_best(spark, batch, path, clean.SILVER_KEYS, order, token=f"t{i}", partition_by=["date"])
+            merge_best(spark, batch, path, clean.SILVER_KEYS, order, partition_by=["date"])
         results.append([(r.interest_value, r.ingested_at) for r in spark.read.parquet(path).collect()])
     assert results[0] == results[1] == [(10, late)]
 
@@ -97,6 +116,6 @@ def test_merge_best_is_order_independent(spark, scratch):
 def test_register_table_is_idempotent(spark, scratch):
     path = f"{scratch}/t"
     spark.range(3).write.parquet(path)
-    name = register_table(spark, "t", path, namespace="sp_test", namespace_location=f"{scratch}/ns")
-    assert register_table(spark, "t", path, namespace="sp_test", namespace_location=f"{scratch}/ns") == name
+    name = register_table(spark, "t", path, spark.range(1).schema, namespace="sp_test", namespace_location=f"{scratch}/ns")
+    assert register_table(spark, "t", path, spark.range(1).schema, namespace="sp_test", namespace_location=f"{scratch}/ns") == name
     assert spark.table(name).count() == 3
