@@ -132,11 +132,10 @@ def complete_dataset(spark: SparkSession, root: str, include_worldwide: bool = F
     out = job_dir(spark, "complete_dataset", run)
     for name, df in datasets.items():
         overwrite_table(df, f"{out}/{name}")
-    meta = bundles.request_metadata(spark, None, geo, include_worldwide, multi_countries,
-                                    DEFAULT_RUN_TIME)
-    meta = meta.withColumn("keywords", F.lit(None).cast("array<string>"))
+    # The requested keywords are a parameter of the bundle, one or two per company.
+    requested = sorted({r.keyword for r in keys.collect() if r.keyword is not None})
+    meta = bundles.request_metadata(spark, requested, geo, include_worldwide, multi_countries, DEFAULT_RUN_TIME)
     export_json(meta, f"{out}/metadata")
-    overwrite_table(keys, f"{out}/request_keywords")
     overwrite_table(summary, f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 

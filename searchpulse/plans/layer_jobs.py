@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchpulse.operators import clean, metrics, quality
+from searchpulse.plans import layers
 from searchpulse.schemas import SILVER
 from searchpulse.session import ensure_checkpoint_dir, job_dir
 from searchpulse.sinks.tables import overwrite_table, register_table, upsert
@@ -171,6 +172,18 @@ def silver_clean_upsert(
     return spark.read.schema(SILVER).parquet(f"{out}/silver").select(*SILVER.fieldNames())
 
 
+def layers_refresh_declarative(
+    spark: SparkSession, root: str, run_time=DEFAULT_RUN_TIME, run: str | None = None
+) -> DataFrame:
+    """Bronze, silver and gold rebuilt from the landed responses alone, by the declarative rules."""
+    out = job_dir(spark, "layers_refresh_declarative", run)
+    paths = layers.LayerPaths(f"{out}/bronze", f"{out}/silver", f"{out}/gold",
+                              namespace="searchpulse_declarative", namespace_location=f"{out}/catalog")
+    return layers.refresh_declarative(
+        spark, read_landed(spark, root, "interest_responses"), read_landed(spark, root, "keyword_catalog"), paths, run_time
+    )
+
+
 def silver_upsert_plain(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """The plain-equality upsert applied twice: rows with a NULL geo never match,
     so they are inserted again by the second run."""

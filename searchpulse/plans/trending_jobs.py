@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from searchpulse.operators import clean, daily, trending
 from searchpulse.session import job_dir
-from searchpulse.sinks.tables import append_evolving, export_csv, overwrite_table
+from searchpulse.sinks.tables import append_evolving, append_new_groups, export_csv, overwrite_table
 from searchpulse.sources import snapshots
 from searchpulse.sources.tables import read_landed
 
@@ -233,6 +233,14 @@ def realtime_story_summary(spark: SparkSession, root: str) -> DataFrame:
     return daily.realtime_story_summary(read_landed(spark, root, "realtime_stories"))
 
 
+def realtime_trending_ingest(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Land polled real-time stories in the real-time trending table, each poll once."""
+    path = f"{job_dir(spark, 'realtime_trending_ingest', run)}/stories"
+    stories = daily.realtime_trending(read_landed(spark, root, "realtime_stories"))
+    append_new_groups(spark, stories, path, ["geo", "collected_at"])
+    return spark.read.schema(stories.schema).parquet(path)
+
+
 def snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot files that cannot be read, with the reason."""
     return snapshots.quarantine(snapshots.parse_files(_files(spark, root)))

@@ -310,3 +310,7 @@ SNAPSHOT_ERRORS_SQL = SEARCHES_CTE.split(",\nsearch_rows AS")[0] + """
 SELECT path, element, json_extract_string(payload, '$.error') AS error FROM payloads
 WHERE json_extract_string(payload, '$.error') IS NOT NULL
 """
+
+REALTIME_TRENDING_INGEST_SQL = """
+SELECT story_id, title, entity_names, geo, collected_at FROM realtime_stories
+"""

@@ -77,6 +77,17 @@ def append_run(
     )
 
 
+def append_new_groups(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Append the rows of every group of ``keys`` that the table does not hold yet.
+
+    NULL is a key value like any other. A group lands whole or not at all, so running again
+    after a stop, or with more groups, leaves each group once."""
+    if path_exists(spark, path):
+        held = spark.read.schema(df.schema).parquet(path).select(*keys).distinct()
+        df = df.join(held, _key_match(df, held, keys, null_safe=True), "left_anti")
+    df.write.mode("append").parquet(path)
+
+
 def overwrite_table(
     df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None
 ) -> None:

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchpulse.operators import clean, graph, series
+from searchpulse.plans import layer_jobs
 from searchpulse.schemas import BRONZE, TABLE_SCHEMAS
+from searchpulse.sinks.tables import append_new_groups
 from searchpulse.sources import snapshots, taxonomy
 from searchpulse.streaming import jobs
 
@@ -84,3 +86,21 @@ def test_streams_over_empty_tables(spark, scratch, job):
     for name, schema in TABLE_SCHEMAS.items():
         spark.createDataFrame([], schema).write.parquet(os.path.join(scratch, f"{name}.parquet"))
     assert getattr(jobs, job)(spark, scratch).count() == 0
+
+
+def test_polls_land_once(spark, scratch):
+    a, b = datetime(2025, 1, 1), datetime(2025, 1, 2)
+    polls = spark.createDataFrame([(1, None, a), (1, None, a), (2, "US", b)], "story_id long, geo string, collected_at timestamp")
+    for part in (polls.filter("story_id = 1"), polls, polls):
+        append_new_groups(spark, part, f"{scratch}/stories", ["geo", "collected_at"])
+    assert sorted(r.story_id for r in spark.read.parquet(f"{scratch}/stories").collect()) == [1, 1, 2]
+
+
+def test_declarative_refresh_leaves_three_readable_tables(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for _ in range(2):
+        gold = layer_jobs.layers_refresh_declarative(spark, root, run="twice")
+        assert spark.table("searchpulse_declarative.gold_trade_scale").count() == gold.count() > 0
+        bronze, silver = (spark.table(f"searchpulse_declarative.{n}_trends") for n in ("bronze", "silver"))
+        assert bronze.count() > silver.count() > 0
+        assert silver.filter("interest_value <= 0").count() == 0
