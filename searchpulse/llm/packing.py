@@ -13,6 +13,7 @@ sequences of all shards are then packed once more together.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,51 +30,58 @@ ISLANDS = 3
 EPOCHS = 2
 POPULATION = 5
 GENERATIONS = 10
-CACHE_WORDS = 250_000
+CACHE_WORDS = 500_000
+WORD_STOP = re.compile(rb"(?<=[a-z])[.,](?=\s|\Z)")
 
 
-class WordCache(dict):
+class WordCache:
     """Token ids of white-space separated words, as little-endian 32-bit bytes.
 
-    The tokenizer drops white space and no merge crosses it, so a text's ids are those of
-    its words in turn. Unknown words are encoded together, parted by a special token."""
+    The tokenizer ignores case and white space and no merge crosses a space, so a text's ids are
+    those of its words in turn. A full stop or comma that ends a word is a word of its own, so that
+    fewer words are new. New words are encoded together, parted by a digit: digits are always
+    tokens of their own."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
-        super().__init__()
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.known: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark = "<|endoftext|>"
-        self.mark_id = self.tokenizer.token_to_id(self.mark)
+        self.digit_id = int(self._encode("0")[0])
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, words: Iterable[bytes]) -> None:
         """Add the ids of words not seen yet."""
-        if len(self) > CACHE_WORDS:
-            self.clear()
-        new = [w for w in set(words) if w not in self]
-        plain = [w for w in new if b"<|" not in w]
-        for at in range(0, len(plain), 2000):
-            part = plain[at : at + 2000]
-            ids = self._encode(self.mark.join(w.decode("utf-8", "replace") for w in part))
-            cuts = np.flatnonzero(ids == self.mark_id)
-            starts, ends = np.append(0, cuts + 1), np.append(cuts, len(ids))
+        if len(self.known) > CACHE_WORDS:
+            self.known.clear()
+        new = set(words).difference(self.known)
+        plain = [w for w in new if b"0" not in w]
+        for at in range(0, len(plain), 200):
+            part = plain[at : at + 200]
+            ids = self._encode(b" 0 ".join(part).decode("utf-8"))
+            cuts = (4 * np.flatnonzero(ids == self.digit_id)).tolist()
             raw = ids.tobytes()
-            self.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(part, starts.tolist(), ends.tolist(), strict=True))
-        for w in new:
-            if b"<|" in w:
-                self[w] = self._encode(w.decode("utf-8", "replace")).tobytes()
+            self.known.update(
+                (w, raw[a:b]) for w, a, b in zip(part, [0, *(c + 4 for c in cuts)], [*cuts, len(raw)], strict=True)
+            )
+        for w in new.difference(plain):
+            self.known[w] = self._encode(w.decode("utf-8")).tobytes()
 
     def ids(self, text: str | None) -> bytes:
         """All ids of a text."""
-        words = text.encode("utf-8", "replace").split() if text else []
+        raw = text.encode("utf-8", "replace") if text else b""
+        if b"<|" not in raw:  # names of special tokens depend on case
+            raw = WORD_STOP.sub(rb" \g<0>", raw.lower())
+        words = raw.split()
         parts = []
         for at in range(0, len(words), CACHE_WORDS):
             part = words[at : at + CACHE_WORDS]
             self.learn(part)
-            parts.append(b"".join(map(self.__getitem__, part)))
+            parts.append(b"".join(map(self.known.__getitem__, part)))
         return b"".join(parts)
 
 

@@ -81,6 +81,21 @@ def test_simhash_of_few_words():
     assert simhash.simhash64("One  TWO") == simhash.simhash64("one two") != 0
 
 
+def test_words_encode_like_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = packing.tokenizer_file()
+    tokenizer, cache = Tokenizer.from_file(path), packing.WordCache(path)
+    # Made-up texts: punctuation, digits, names of special tokens, combining marks, odd white space.
+    for text in [
+        "a.b, c,, d., (e), 10. 0 00 x0y, O'Neill's, it's.", "end.<|endoftext|>. <|ENDOFTEXT|>, A. 'S, 't.",
+        "E\u0301t, e,\u0301 x \u0301a 0\u0338", "\u0130x. \u212b, \ufb1d. a, b.", "\uff10, a\u03a3. a,\x1cb. a.\x85", "...", "",
+    ]:
+        assert cache.ids(text) == b"".join(
+            i.to_bytes(4, "little") for i in tokenizer.encode(text, add_special_tokens=False).ids
+        )
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
 
