@@ -1,4 +1,4 @@
-"""Small helpers shared by operators: size-checked broadcast and global ordinals."""
+"""Small helpers shared by operators: global ordinals and NULL-safe joins."""
 
 from __future__ import annotations
 
@@ -9,17 +9,6 @@ from pyspark.sql import functions as F
 
 from searchpulse.session import ensure_checkpoint_dir
 
-# Largest reference table (rows) that is broadcast to every task.
-BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged
-    (a shuffle join then applies). The check reads at most ``max_rows + 1`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def with_ordinal(df: DataFrame, order: Sequence[Column | str], name: str = "ordinal") -> DataFrame:
     """Add the 1-based place of each row in ``order`` over the whole DataFrame.

@@ -1,7 +1,6 @@
 """Daily trending lists and real-time stories.
 
-Countries are a reference table; they are broadcast only after a row-count
-check (see :func:`broadcast_if_small`), with a shuffle join beyond it.
+Countries are a reference table; Spark broadcasts them while they are small enough.
 """
 
 from __future__ import annotations
@@ -9,8 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchpulse.operators.common import broadcast_if_small
-
 
 def daily_trending(lists: DataFrame, countries: DataFrame) -> DataFrame:
     """Rank each known country's list from 1 and attach the country slug.
@@ -19,9 +16,8 @@ def daily_trending(lists: DataFrame, countries: DataFrame) -> DataFrame:
     skipped. Every term element gives a row (untrimmed, repeats and NULLs
     kept); empty or NULL lists give none.
     """
-    known = broadcast_if_small(
-        countries.select(F.col("country_name").alias("country"), "country_code")
-        .dropDuplicates(["country"])
+    known = countries.select(F.col("country_name").alias("country"), "country_code").dropDuplicates(
+        ["country"]
     )
     return (
         lists.join(known, "country", "inner")
@@ -38,7 +34,7 @@ def daily_trending(lists: DataFrame, countries: DataFrame) -> DataFrame:
 
 def unknown_countries(lists: DataFrame, countries: DataFrame) -> DataFrame:
     """Lists skipped because their country is not a known display name: per name, the count."""
-    known = broadcast_if_small(countries.select(F.col("country_name").alias("country")).distinct())
+    known = countries.select(F.col("country_name").alias("country")).distinct()
     return lists.join(known, "country", "left_anti").groupBy("country").agg(
         F.count(F.lit(1)).alias("lists")
     )

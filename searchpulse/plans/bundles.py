@@ -8,7 +8,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from searchpulse.operators.common import broadcast_if_small
 from searchpulse.sources import breakdowns, interest
 from searchpulse.sources.catalog import company_keywords
 
@@ -37,7 +36,7 @@ def company_snapshot(
         (F.col("resolution").isin(breakdowns.REGION, breakdowns.CITY) & (F.col("geo") == primary_geo))
         | ((F.col("resolution") == breakdowns.COUNTRY) & (F.col("geo") == ""))
     )
-    tagged = wanted.join(broadcast_if_small(keys), "keyword", "inner").select(
+    tagged = wanted.join(keys, "keyword", "inner").select(
         "company", F.lower("resolution").alias("section"), "response_id", "keyword",
         "place_name", "place_code", "interest_value",
     )

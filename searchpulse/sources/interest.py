@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from searchpulse.operators.common import broadcast_if_small
-
 LONG_COLUMNS = ("date", "keyword", "interest_value")
 
 
@@ -81,14 +79,13 @@ def restrict_keywords(df: DataFrame, keywords: DataFrame | Iterable[str] | None,
                       column: str = "keyword") -> DataFrame:
     """Keep rows whose ``column`` is one of ``keywords`` (exact match).
 
-    ``keywords`` may be a one-column DataFrame (semi-joined, broadcast after a
-    size check) or a list of strings.
+    ``keywords`` may be a one-column DataFrame (semi-joined) or a list of strings.
     """
     if keywords is None:
         return df
     if isinstance(keywords, DataFrame):
         keys = keywords.select(F.col(keywords.columns[0]).alias("_k")).distinct()
-        return df.join(broadcast_if_small(keys), df[column] == F.col("_k"), "left_semi")
+        return df.join(keys, df[column] == F.col("_k"), "left_semi")
     return df.filter(F.col(column).isin(list(keywords)))
 
 
@@ -113,7 +110,7 @@ def bronze_ingest(responses: DataFrame, catalog: DataFrame, ingested_at) -> Data
     """
     stamp = ingested_at if isinstance(ingested_at, Column) else F.lit(ingested_at).cast("timestamp")
     points = interest_points(responses)
-    cats = broadcast_if_small(keyword_categories(catalog).withColumnRenamed("keyword", "_kw"))
+    cats = keyword_categories(catalog).withColumnRenamed("keyword", "_kw")
     labelled = points.join(cats, points["keyword"] == cats["_kw"], "left")
     return labelled.select(
         "date", "keyword", "interest_value", "geo", "category",
@@ -124,7 +121,7 @@ def bronze_ingest(responses: DataFrame, catalog: DataFrame, ingested_at) -> Data
 def multi_country_interest(responses: DataFrame, countries: DataFrame, category: str = "") -> DataFrame:
     """Series of responses whose geo is a known country, with its display name
     and the caller's category label. Worldwide ('') and unknown geos drop out."""
-    known = broadcast_if_small(countries.select("geo", "country_name").dropDuplicates(["geo"]))
+    known = countries.select("geo", "country_name").dropDuplicates(["geo"])
     return interest_points(responses).join(known, "geo", "inner").select(
         "date", "keyword", "interest_value", "geo", "country_name",
         F.lit(category).alias("category"),
