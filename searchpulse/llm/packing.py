@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,57 +32,52 @@ EPOCHS = 2
 POPULATION = 5
 GENERATIONS = 10
 CACHE_WORDS = 500_000
-WORD_STOP = re.compile(rb"(?<=[a-z])[.,](?=\s|\Z)")
+# Lower-case letters of ASCII and Latin-1 in UTF-8, which normalisation leaves alone, and a stop.
+PLAIN_WORD = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([.,]?)")
+# Byte-level merges spell each byte as one character: its Latin-1 one, or a stand-in if that is not printable.
+STAND_INS = {**{byte: byte + 162 for byte in range(127, 161)}, 173: 323}
 
 
-class WordCache:
+class WordCache(dict[bytes, bytes]):
     """Token ids of white-space separated words, as little-endian 32-bit bytes.
 
     The tokenizer ignores case and white space and no merge crosses a space, so a text's ids are
-    those of its words in turn. A full stop or comma that ends a word is a word of its own, so that
-    fewer words are new. New words are encoded together, parted by a digit: digits are always
-    tokens of their own."""
+    those of its words in turn. A word is encoded when it is first looked up. One of lower-case
+    letters needs no normalising or splitting and goes straight to the merges; a full stop or comma
+    behind it is encoded apart."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
-        # Spark already runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.known: dict[bytes, bytes] = {}
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.digit_id = int(self._encode("0")[0])
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def learn(self, words: Iterable[bytes]) -> None:
-        """Add the ids of words not seen yet."""
-        if len(self.known) > CACHE_WORDS:
-            self.known.clear()
-        new = set(words).difference(self.known)
-        plain = [w for w in new if b"0" not in w]
-        for at in range(0, len(plain), 200):
-            part = plain[at : at + 200]
-            ids = self._encode(b" 0 ".join(part).decode("utf-8"))
-            cuts = (4 * np.flatnonzero(ids == self.digit_id)).tolist()
-            raw = ids.tobytes()
-            self.known.update(
-                (w, raw[a:b]) for w, a, b in zip(part, [0, *(c + 4 for c in cuts)], [*cuts, len(raw)], strict=True)
-            )
-        for w in new.difference(plain):
-            self.known[w] = self._encode(w.decode("utf-8")).tobytes()
+        self.merges = self.tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        plain = PLAIN_WORD.fullmatch(word)
+        if plain and plain[2]:
+            found = self[plain[1]] + self[plain[2]]
+        else:
+            if plain:
+                letters = word.decode("latin-1")
+                ids = [t.id for t in self.merges.tokenize(letters if word.isascii() else letters.translate(STAND_INS))]
+            else:
+                ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = found
+        return found
 
     def ids(self, text: str | None) -> bytes:
         """All ids of a text."""
         raw = text.encode("utf-8", "replace") if text else b""
         if b"<|" not in raw:  # names of special tokens depend on case
-            raw = WORD_STOP.sub(rb" \g<0>", raw.lower())
+            raw = raw.lower()
         words = raw.split()
         parts = []
         for at in range(0, len(words), CACHE_WORDS):
-            part = words[at : at + CACHE_WORDS]
-            self.learn(part)
-            parts.append(b"".join(map(self.known.__getitem__, part)))
+            if len(self) > CACHE_WORDS:
+                self.clear()
+            parts.append(b"".join(map(self.__getitem__, words[at : at + CACHE_WORDS])))
         return b"".join(parts)
 
 

@@ -90,6 +90,7 @@ def test_words_encode_like_whole_texts():
     for text in [
         "a.b, c,, d., (e), 10. 0 00 x0y, O'Neill's, it's.", "end.<|endoftext|>. <|ENDOFTEXT|>, A. 'S, 't.",
         "E\u0301t, e,\u0301 x \u0301a 0\u0338", "\u0130x. \u212b, \ufb1d. a, b.", "\uff10, a\u03a3. a,\x1cb. a.\x85", "...", "",
+        " ".join(f"x{chr(c)}" for c in range(0xC0, 0x100)), "caf\u00e9\u0301 na\u00efve, \u00df.",
     ]:
         assert cache.ids(text) == b"".join(
             i.to_bytes(4, "little") for i in tokenizer.encode(text, add_special_tokens=False).ids
