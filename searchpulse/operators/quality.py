@@ -8,7 +8,7 @@ map-side partial aggregation before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchpulse.functions import utc_date
@@ -120,39 +120,23 @@ def partial_week_revisions(bronze: DataFrame) -> DataFrame:
 
     The final value of a partial observation is the score of the latest
     non-partial row for the same key, provided that row was ingested after
-    the partial one. Both sides are reduced per key before an equi-join on
-    (date, keyword, geo) with NULL-safe ``geo``, so no range join is needed.
+    the partial one. Bronze is read once and reduced to one row per key and load.
     """
-    rows = notebook_rows(bronze).select(
-        "date", "keyword", "geo", "ingested_at", "interest_value", "is_partial"
+    partial = F.coalesce(F.col("is_partial"), F.lit(False))
+    loads = notebook_rows(bronze).groupBy("date", "keyword", "geo", "ingested_at").agg(
+        F.max(F.when(partial, F.col("interest_value"))).alias("partial_value"),
+        F.max(F.when(~partial, F.col("interest_value"))).alias("complete_value"),
     )
-    partial = (
-        rows.filter(F.col("is_partial"))
-        .groupBy("date", "keyword", "geo", "ingested_at")
-        .agg(F.max("interest_value").alias("partial_value"))
-        .withColumnRenamed("ingested_at", "partial_ingested_at")
+    complete = F.when(
+        F.col("complete_value").isNotNull(), F.struct("ingested_at", F.col("complete_value").alias("value"))
     )
-    final = (
-        rows.filter(~F.coalesce(F.col("is_partial"), F.lit(False)))
-        .groupBy("date", "keyword", "geo")
-        .agg(
-            F.max("ingested_at").alias("final_ingested_at"),
-            F.max_by("interest_value", F.struct("ingested_at", "interest_value")).alias("final_value"),
-        )
-    )
-    p, f = partial.alias("p"), final.alias("f")
-    joined = p.join(
-        f,
-        (F.col("p.date") == F.col("f.date"))
-        & (F.col("p.keyword") == F.col("f.keyword"))
-        & F.col("p.geo").eqNullSafe(F.col("f.geo"))
-        & (F.col("f.final_ingested_at") > F.col("p.partial_ingested_at")),
-        "inner",
-    )
-    return joined.select(
-        "p.date", "p.keyword", "p.geo", "p.partial_ingested_at", "p.partial_value",
-        "f.final_value",
-        (F.col("f.final_value") - F.col("p.partial_value")).alias("change"),
+    final = F.max(complete).over(Window.partitionBy("date", "keyword", "geo"))
+    return loads.withColumn("final", final).filter(
+        F.col("partial_value").isNotNull() & (F.col("final.ingested_at") > F.col("ingested_at"))
+    ).select(
+        "date", "keyword", "geo", F.col("ingested_at").alias("partial_ingested_at"), "partial_value",
+        F.col("final.value").alias("final_value"),
+        (F.col("final.value") - F.col("partial_value")).alias("change"),
     )
 
 

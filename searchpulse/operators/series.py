@@ -2,18 +2,17 @@
 and breakout validation.
 
 The monthly table has one row per (keyword, geo, month); a series therefore
-holds at most one row per month, so per-series work (windows, the pandas
-forecast) is bounded by the length of the history, not by data volume.
+holds at most one row per month, so per-series work (windows, the map of
+months behind a forecast) is bounded by the length of the history, not by data volume.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchpulse.functions import normalize_query, utc_date
 from searchpulse.operators.common import join_null_safe
-from searchpulse.operators.forecast_kernel import forecast_group
 from searchpulse.operators.metrics import monthly_means
 from searchpulse.session import ensure_checkpoint_dir
 
@@ -140,7 +139,10 @@ def shape_clusters(monthly: DataFrame, k: int = 4, seed: int = 7, min_months: in
 
 # --- forecasting -----------------------------------------------------------
 
-FORECAST_SCHEMA = "keyword string, geo string, month date, forecast double"
+def _mean(values: list[Column]) -> Column:
+    """Mean of the values that are there; NULL if none is."""
+    total = sum((F.coalesce(v, F.lit(0.0)) for v in values), F.lit(0.0))
+    return F.try_divide(total, sum((v.isNotNull().cast("int") for v in values), F.lit(0)))
 
 
 def forecast_monthly(monthly: DataFrame, horizon: int = 3, min_months: int = 24,
@@ -148,15 +150,33 @@ def forecast_monthly(monthly: DataFrame, horizon: int = 3, min_months: int = 24,
     """Forecast each series with at least ``min_months`` months for the
     ``horizon`` calendar months after its last month.
 
-    ``holdout`` drops that many final months before fitting (for backtests):
-    the forecasts then cover the held-out months. Each series is fitted in
-    pandas inside one task; series are hash-partitioned by (keyword, geo), and
-    a series holds at most one row per month.
+    A month is forecast as the same month a year earlier, moved by half the change in
+    level between the latest three months and those three a year before. Where the
+    year-earlier month is missing it is the mean of the latest three months, or of
+    the whole series if they are missing too. Never negative. ``holdout`` drops that many
+    final months before fitting (for backtests): the forecasts then cover the held-out months.
     """
-    sizes = monthly.groupBy("keyword", "geo").agg(F.count(F.lit(1)).alias("_n"))
-    eligible = join_null_safe(monthly, sizes.filter(F.col("_n") >= min_months), SERIES_KEYS, "left_semi")
-    return eligible.select("keyword", "geo", "month", "m").groupBy("keyword", "geo").applyInPandas(
-        lambda pdf: forecast_group(pdf, horizon, holdout), FORECAST_SCHEMA
+    number = F.year("month") * 12 + F.month("month")
+    known = monthly.groupBy("keyword", "geo").agg(
+        F.map_from_entries(F.collect_list(F.struct(number.alias("at"), "m"))).alias("_all"),
+        F.max("month").alias("_end"), (F.max(number) - holdout).alias("_last"),
+    ).filter(F.size("_all") >= min_months).withColumn(
+        "_m", F.map_filter("_all", lambda at, _: at <= F.col("_last"))
+    )
+
+    def back(months: int) -> Column:
+        return F.try_element_at("_m", F.col("_last") - months)
+
+    level = F.coalesce(
+        _mean([back(i) for i in range(3)]),
+        F.try_divide(F.aggregate(F.map_values("_m"), F.lit(0.0), lambda a, x: a + x), F.size("_m")),
+    )
+    shift = F.coalesce(_mean([back(i) - back(i + 12) for i in range(3)]), F.lit(0.0)) / 2
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_ahead")
+    year_ago = F.try_element_at("_m", F.col("_last") + F.col("_ahead") - 12)
+    return known.select("*", level.alias("_level"), shift.alias("_shift"), ahead).select(
+        "keyword", "geo", F.add_months("_end", F.col("_ahead") - holdout).alias("month"),
+        F.greatest(F.lit(0.0), F.coalesce(year_ago + F.col("_shift"), F.col("_level"))).alias("forecast"),
     )
 
 

@@ -55,13 +55,11 @@ def complete_dataset(
     geo: str,
     include_worldwide: bool = False,
     multi_countries: bool = True,
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Every dataset for a keyword list, restricted to those keywords, and a
-    summary of the non-empty ones.
+) -> dict[str, DataFrame]:
+    """Every dataset for a keyword list by name, restricted to those keywords.
 
-    Returns ``(datasets, summary)``. ``related_queries`` is sized in keywords
-    (those of the list with any related entry), the others in rows.
-    """
+    Write them first and give the written tables to :func:`dataset_summary`, so
+    that none is computed twice."""
     spark = responses.sparkSession
     if not isinstance(keywords, DataFrame):
         keywords = spark.createDataFrame([(k,) for k in keywords], "keyword string")
@@ -80,7 +78,7 @@ def complete_dataset(
         datasets["multi_country"] = interest.restrict_keywords(
             interest.multi_country_interest(responses, countries), keys
         )
-    return datasets, dataset_summary(datasets, keys)
+    return datasets
 
 
 def dataset_summary(datasets: dict[str, DataFrame], keywords: DataFrame) -> DataFrame:

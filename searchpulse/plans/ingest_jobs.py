@@ -124,7 +124,7 @@ def complete_dataset(spark: SparkSession, root: str, include_worldwide: bool = F
     its own table with the request metadata; returns the summary."""
     geo = primary_geo(spark, root)
     keys = catalog.company_keywords(read_landed(spark, root, "companies")).select("keyword")
-    datasets, summary = bundles.complete_dataset(
+    datasets = bundles.complete_dataset(
         _responses(spark, root), read_landed(spark, root, "region_breakdowns"),
         read_landed(spark, root, "related_responses"), read_landed(spark, root, "countries"),
         keys, geo, include_worldwide, multi_countries,
@@ -136,7 +136,8 @@ def complete_dataset(spark: SparkSession, root: str, include_worldwide: bool = F
     requested = sorted({r.keyword for r in keys.collect() if r.keyword is not None})
     meta = bundles.request_metadata(spark, requested, geo, include_worldwide, multi_countries, DEFAULT_RUN_TIME)
     export_json(meta, f"{out}/metadata")
-    overwrite_table(summary, f"{out}/summary")
+    written = {name: spark.read.schema(df.schema).parquet(f"{out}/{name}") for name, df in datasets.items()}
+    overwrite_table(bundles.dataset_summary(written, keys), f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 
 

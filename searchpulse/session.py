@@ -33,7 +33,6 @@ def shared_dir(spark: SparkSession) -> str:
         )
     value = tempfile.mkdtemp(prefix="searchpulse-")
     log.warning("%s unset in local mode; using %s", CHECKPOINT_CONF, value)
-    spark.conf.set(CHECKPOINT_CONF, value)
     spark.sparkContext.setCheckpointDir(value)
     return value
 

@@ -9,7 +9,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from searchpulse.operators import clean, graph, series
+from searchpulse.operators import clean, graph, quality, series
 from searchpulse.plans import layer_jobs
 from searchpulse.schemas import BRONZE, TABLE_SCHEMAS
 from searchpulse.sinks.tables import append_new_groups
@@ -104,3 +104,38 @@ def test_declarative_refresh_leaves_three_readable_tables(spark, data_dir):
         bronze, silver = (spark.table(f"searchpulse_declarative.{n}_trends") for n in ("bronze", "silver"))
         assert bronze.count() > silver.count() > 0
         assert silver.filter("interest_value <= 0").count() == 0
+
+
+def test_forecast_moves_last_year_by_half_the_change(spark):
+    def months(first: int, count: int) -> list[date]:
+        return [date(i // 12, i % 12 + 1, 1) for i in range(first, first + count)]
+
+    rows = [("tea", "US", m, 10.0 if m.year == 2023 else 20.0) for m in months(2023 * 12, 24)]
+    rows += [("gap", None, m, 11.0 if m >= date(2024, 10, 1) else 8.0)
+             for m in months(2022 * 12 + 11, 25) if m != date(2024, 1, 1)]
+    rows += [("short", "US", m, 5.0) for m in months(2023 * 12, 23)]
+    monthly = spark.createDataFrame(rows, "keyword string, geo string, month date, m double")
+    found = {(r.keyword, r.geo, r.month.month): r.forecast for r in series.forecast_monthly(monthly).collect()}
+    assert found == {
+        ("tea", "US", 1): 25.0, ("tea", "US", 2): 25.0, ("tea", "US", 3): 25.0,
+        ("gap", None, 1): 11.0, ("gap", None, 2): 9.5, ("gap", None, 3): 9.5,
+    }
+
+
+def test_revisions_of_a_week(spark):
+    one, two, three = (datetime(2025, 1, d) for d in (6, 13, 20))
+    rows = [
+        ("2025-01-05", "tea", 40, "US", "A", one, True), ("2025-01-05", "Tea ", 55, "US", "A", two, False),
+        ("2025-01-05", "tea", 60, "US", "B", three, False),
+        ("2025-01-05", "tea", 30, None, "A", one, True), ("2025-01-05", "tea", 25, None, "A", two, None),
+        ("2025-01-05", "jam", 10, "US", "A", one, False), ("2025-01-05", "jam", 12, "US", "A", two, True),
+    ]
+    bronze = spark.createDataFrame(rows, BRONZE)
+    week = date(2025, 1, 5)
+    assert {tuple(r) for r in quality.partial_week_revisions(bronze).collect()} == {
+        (week, "tea", "US", one, 40, 60, 20), (week, "tea", None, one, 30, 25, -5),
+    }
+    assert {tuple(r) for r in quality.revision_report(bronze).collect()} == {
+        (week, "tea", "US", 3, 3, 40, 60, one, three, 60), (week, "tea", None, 2, 2, 25, 30, one, two, 25),
+        (week, "jam", "US", 2, 2, 10, 12, one, two, 12),
+    }
