@@ -31,9 +31,9 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; a cluster run needs a shared folder for tables"
         )
-    value = tempfile.mkdtemp(prefix="searchpulse-")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="searchpulse-"))
+    value = spark.sparkContext.getCheckpointDir().rstrip("/")
     log.warning("%s unset in local mode; using %s", CHECKPOINT_CONF, value)
-    spark.sparkContext.setCheckpointDir(value)
     return value
 
 
