@@ -33,7 +33,7 @@ from searchpulse.session import job_dir
 
 FOLDS, HELD_OUT = 5, 1
 ORDER = 3
-MIN_COUNT = 3  # an n-gram of two or more words is stored once seen so often
+MIN_COUNT = 1  # an n-gram of two or more words is stored once seen so often
 DISCOUNT = 0.6
 SLICE = 1_000_000  # entries in a slice, about
 CHUNK = 800_000  # words handled at a time in a task

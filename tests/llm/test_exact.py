@@ -234,3 +234,10 @@ def test_next_word_probabilities_sum_to_one(spark):
             walk.deepen(trie, level, text)
         total += walk.chance[-1]
     assert total == pytest.approx(1, abs=0.03)
+
+
+def test_word_sequences_seen_once_are_stored(spark):
+    texts = spark.createDataFrame([("a b c",), ("c a d",)], "text string")
+    trie = ngram_lm.train(texts).open()
+    # Pairs: .a ab bc c. .c ca ad d. and triples: .ab abc bc. .ca cad ad. (a dot is the mark at both ends).
+    assert [sum(len(s.arrays["word"]) for s in level) for level in trie.levels[1:]] == [8, 6]
