@@ -2,8 +2,8 @@
 
 Training counts every word, then level by level the n-grams whose parts are in the trie.
 Each level is a sorted run of (context, next word) pairs. It is cut into slices that are built
-in parallel and saved to the shared folder. Spark hands the slices to each executor, where all Python workers
-map the same file into memory. In a slice, Elias-Fano coded pointers give the range of next words of
+in parallel and saved to the shared folder, from where all Python workers map them into memory; only a
+folder that cannot be mapped is copied, once for each executor. In a slice, Elias-Fano coded pointers give the range of next words of
 each context; the search for a word stays inside that range. Probabilities take one byte each.
 
 The probability of a word is interpolated over the orders: the discounted share seen after
@@ -14,9 +14,9 @@ of a plain word-frequency model.
 
 from __future__ import annotations
 
-import io
 import json
 import os
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -90,7 +90,7 @@ class Slice:
 
 
 class Trie:
-    """The slices of all levels, mapped from the executor's copy of the saved files."""
+    """The slices of all levels, mapped from the saved files."""
 
     def __init__(self, levels: list[list[Slice]], tokens: int, words: int) -> None:
         self.levels, self.tokens, self.words = levels, tokens, words
@@ -209,25 +209,38 @@ class Walk:
         self.number[at] = number[back]
 
 
-def _pack(first: int, count: int, arrays: dict[str, np.ndarray]) -> pd.DataFrame:
-    body, parts = io.BytesIO(), []
-    for name, a in arrays.items():
-        parts.append([name, a.dtype.str, body.tell(), len(a)])
-        body.write(a.tobytes() + bytes(-a.nbytes % 8))
-    return pd.DataFrame({"first": [first], "count": [count], "parts": [json.dumps(parts)], "body": [body.getvalue()]})
+def _pack(folder: str, first: int, count: int, arrays: dict[str, np.ndarray]) -> pd.DataFrame:
+    """Save a slice as a file of its own, and say what is in it.
 
+    A repeated task saves under another name, so no file is ever written twice."""
+    from pyarrow.fs import FileSystem
 
-_SAVED = "first long, count long, parts string, body binary"
+    files, path = FileSystem.from_uri(folder)
+    name, at, parts = uuid.uuid4().hex, 0, []
+    with files.open_output_stream(f"{path}/{name}.slice", compression=None) as out:
+        for key, a in arrays.items():
+            parts.append([key, a.dtype.str, at, len(a)])
+            out.write(a.tobytes() + bytes(-a.nbytes % 8))
+            at += a.nbytes + -a.nbytes % 8
+    return pd.DataFrame({"first": [first], "count": [count], "name": [name], "parts": [json.dumps(parts)]})
 
 
-def _word_slice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches) or [pd.DataFrame({"key": [], "n": []})])
-    if len(rows):
-        key, n = rows["key"].to_numpy(np.int64), rows["n"].to_numpy()
-        yield _pack(int(key[0]), len(key), {"hash": key, **_pack_counts(n)})
+_SAVED = "first long, count long, name string, parts string"
 
 
-def _next_slice(saved: SavedTrie):
+def _word_slice(folder: str):
+    """Builder of slices of words."""
+
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches) or [pd.DataFrame({"key": [], "n": []})])
+        if len(rows):
+            key, n = rows["key"].to_numpy(np.int64), rows["n"].to_numpy()
+            yield _pack(folder, int(key[0]), len(key), {"hash": key, **_pack_counts(n)})
+
+    return build
+
+
+def _next_slice(folder: str, saved: SavedTrie):
     """Builder of slices one level below those saved."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -241,7 +254,7 @@ def _next_slice(saved: SavedTrie):
         context = context - context[0]
         left = np.full(context[-1] + 1, 255, np.uint8)
         left[context] = np.clip(np.round((1 - rows["seen"].to_numpy() / total) * 255), 1, 255)
-        yield _pack(int(key[0]), len(key), {
+        yield _pack(folder, int(key[0]), len(key), {
             "word": (key & 0xFFFFFFFF).astype(np.uint32), "share": _quantise((n - DISCOUNT) / total), "left": left,
             **_pack_counts(n), **elias_fano.encode(np.searchsorted(context, np.arange(context[-1] + 2))),
         })
@@ -254,61 +267,56 @@ _OPEN: dict[tuple, Trie] = {}
 
 @dataclass
 class SavedTrie:
-    """What tasks need to open the trie: names of the files Spark hands out, and the totals."""
+    """What tasks need to open the trie: its folder, the slices of each level, and the totals."""
 
-    files: tuple[tuple[str, ...], ...] = ()
+    folder: str = ""
+    levels: tuple[tuple[tuple[int, int, str, str], ...], ...] = ()
     tokens: int = 0
     words: int = 0
 
     def open(self) -> Trie:
         """The trie, opened once per worker."""
-        key = (self.files, self.tokens)
+        key = (self.folder, len(self.levels))
         if key not in _OPEN:
             _OPEN.clear()
-            _OPEN[key] = Trie([_map_level(names) for names in self.files], self.tokens, self.words)
+            _OPEN[key] = Trie([_map_level(self.folder, level) for level in self.levels], self.tokens, self.words)
         return _OPEN[key]
 
 
-def _map_level(names: tuple[str, ...]) -> list[Slice]:
-    import pyarrow.parquet as pq
-
-    slices = []
-    for name in names:
-        path = SparkFiles.get(name)
-        if not os.path.exists(path + ".map"):
-            # The first worker of an executor unpacks; a rename makes the file appear whole.
-            own = f"{path}.{os.getpid()}"
-            with open(own, "wb") as out, open(own + ".head", "w") as head:
-                for batch in pq.ParquetFile(path).iter_batches(1):
-                    for row in batch.to_pylist():
-                        head.write(json.dumps([row["first"], row["count"], out.tell(), row["parts"]]) + "\n")
-                        out.write(row["body"])
-            os.replace(own + ".head", path + ".head")
-            os.replace(own, path + ".map")
-        with open(path + ".head") as head:
-            found = [json.loads(line) for line in head]
-        mapped = np.memmap(path + ".map", np.uint8, "r") if found else None
-        for first, count, at, parts in found:
-            arrays = {
-                n: np.frombuffer(mapped, kind, size, at + offset) for n, kind, offset, size in json.loads(parts)
-            }
-            slices.append((first, count, arrays))
-    slices.sort(key=lambda s: s[0])
-    before = np.cumsum([0, *(s[1] for s in slices)]).tolist()
-    return [Slice(first, b, arrays) for (first, _, arrays), b in zip(slices, before, strict=False)]
-
-
-def _save(rows: DataFrame, build, count: int, folder: str) -> tuple[str, ...]:
-    """Build the slices of a level in parallel, save them, and have Spark hand them to executors."""
-    spark = rows.sparkSession
+def _mapped(folder: str, name: str) -> np.ndarray:
+    """The bytes of a saved slice."""
+    from pyarrow.fs import FileSystem, LocalFileSystem
+
+    files, path = FileSystem.from_uri(folder)
+    path = f"{path}/{name}.slice"
+    if not isinstance(files, LocalFileSystem):
+        # The first worker of an executor copies; a rename makes the file appear whole.
+        copy = os.path.join(SparkFiles.getRootDirectory(), name)
+        if not os.path.exists(copy):
+            own = f"{copy}.{os.getpid()}"
+            with files.open_input_stream(path, compression=None) as source, open(own, "wb") as out:
+                while block := source.read(1 << 24):
+                    out.write(block)
+            os.replace(own, copy)
+        path = copy
+    return np.memmap(path, np.uint8, "r")
+
+
+def _map_level(folder: str, saved: tuple[tuple[int, int, str, str], ...]) -> list[Slice]:
+    slices, before = [], 0
+    for first, count, name, parts in saved:
+        body = _mapped(folder, name)
+        arrays = {n: np.frombuffer(body, kind, size, at) for n, kind, at, size in json.loads(parts)}
+        slices.append(Slice(first, before, arrays))
+        before += count
+    return slices
+
+
+def _save(rows: DataFrame, build, count: int) -> tuple[tuple[int, int, str, str], ...]:
+    """Build and save the slices of a level in parallel; returns what is in each, in order."""
     parts = max(1, -(-count // SLICE))
-    rows.repartitionByRange(parts, "key").sortWithinPartitions("key").mapInPandas(build, _SAVED).write.option(
-        "compression", "none"
-    ).parquet(folder)
-    files = spark.read.schema(_SAVED).parquet(folder).inputFiles()
-    for f in files:
-        spark.sparkContext.addFile(f)
-    return tuple(f.rsplit("/", 1)[1] for f in files)
+    built = rows.repartitionByRange(parts, "key").sortWithinPartitions("key").mapInPandas(build, _SAVED)
+    return tuple(sorted(map(tuple, built.collect())))
 
 
 def _counted(texts: DataFrame, keys) -> DataFrame:
@@ -348,20 +356,19 @@ def _next_words(saved: SavedTrie, least: int):
 
 def train(texts: DataFrame, order: int = ORDER, least: int = MIN_COUNT) -> SavedTrie:
     """Count all of ``texts`` (column ``text``) and save the trie of the given order."""
-    spark = texts.sparkSession
-    folder = job_dir(spark, "ngram-trie")
+    folder = job_dir(texts.sparkSession, "ngram-trie")
     counts = _written(_counted(texts, _words), f"{folder}/words")
+    # The folder's full address, as workers need it.
+    folder = counts.inputFiles()[0].rsplit("/", 2)[0]
     total = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
-    saved = SavedTrie((_save(counts, _word_slice, total[1], f"{folder}/1"),), total[0] or 0, total[1])
+    saved = SavedTrie(folder, (_save(counts, _word_slice(folder), total[1]),), total[0] or 0, total[1])
     for level in range(2, order + 1):
-        kept = _written(
-            _counted(texts, _next_words(saved, least)).filter(F.col("n") >= least).withColumn(
-                "context", F.shiftright("key", 32)
-            ), f"{folder}/{level}-grams",
-        )
+        kept = _written(_counted(texts, _next_words(saved, least)).filter(F.col("n") >= least), f"{folder}/{level}-grams")
+        count = kept.count()
+        kept = kept.withColumn("context", F.shiftright("key", 32))
         seen = kept.groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("seen"))
-        names = _save(kept.join(seen, "context"), _next_slice(saved), kept.count(), f"{folder}/{level}")
-        saved = SavedTrie((*saved.files, names), saved.tokens, saved.words)
+        slices = _save(kept.join(seen, "context"), _next_slice(folder, saved), count)
+        saved = SavedTrie(folder, (*saved.levels, slices), saved.tokens, saved.words)
     return saved
 
 

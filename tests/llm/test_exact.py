@@ -241,3 +241,10 @@ def test_word_sequences_seen_once_are_stored(spark):
     trie = ngram_lm.train(texts).open()
     # Pairs: .a ab bc c. .c ca ad d. and triples: .ab abc bc. .ca cad ad. (a dot is the mark at both ends).
     assert [sum(len(s.arrays["word"]) for s in level) for level in trie.levels[1:]] == [8, 6]
+
+
+def test_language_model_is_read_from_the_shared_folder(spark):
+    before = set(spark.sparkContext.listFiles)
+    saved = ngram_lm.train(spark.createDataFrame([("a b c",)], "text string"))
+    assert saved.open().tokens == 4
+    assert set(spark.sparkContext.listFiles) == before
