@@ -1,7 +1,6 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup sketches.
 
-A text is cut into paragraphs, and long ones also at some sentence ends. The
-letter after a sentence decides, so an edit moves no other cut. Each distinct paragraph's digest goes to
+A text is cut at line breaks and at every sentence end, so an edit moves no other cut. Each distinct piece's digest goes to
 three cells of a small sketch; a cell keeps how many digests it holds, their XOR, and the XOR of
 their check values. Subtracting the sketches of two versions cancels what they share. A cell
 left with one digest reveals it; taking that digest out of its other cells reveals more.
@@ -19,7 +18,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CUTS = r"\n+|(?<=[.!?]) +(?=[A-H])"
+# Line breaks; spaces after a stop, also one within quotes or brackets; and stops that no space follows.
+CUTS = (
+    r"\n+|(?<=[.!?\u2026\u037E\u0589\u061F\u06D4\u0964\u0965\u1362]) +"
+    r"|(?<=[.!?\u2026][\"')\]\u00BB\u2019\u201D]) +|(?<=[\u3002\uFF01\uFF1F\uFF61])"
+)
 THIRD = 8  # cells in each third of a group
 CELLS = 3 * THIRD
 GROUP_DIGESTS = 8  # digests a group gets on average on the second try
@@ -29,7 +32,7 @@ MAX_BUCKETS = 10_000
 
 
 def digests(text: Column) -> Column:
-    """Distinct paragraph digests of a text; NULL counts as empty, which has one empty paragraph."""
+    """Distinct digests of a text's pieces; NULL counts as empty, which has one empty piece."""
     return F.array_distinct(F.transform(F.split(F.coalesce(text, F.lit("")), CUTS), lambda p: F.xxhash64(p)))
 
 

@@ -248,3 +248,12 @@ def test_language_model_is_read_from_the_shared_folder(spark):
     saved = ngram_lm.train(spark.createDataFrame([("a b c",)], "text string"))
     assert saved.open().tokens == 4
     assert set(spark.sparkContext.listFiles) == before
+
+
+@pytest.mark.parametrize("text", [
+    "the first. the second! more here? and so on. last words of it.", "Одно дело. Другое дело. Третье дело. Ещё одно дело.",
+    "第一句话。第二句话！第三句话？最后一句话。", "جملة أولى. هل هذه ثانية؟ جملة ثالثة. جملة أخيرة.", "Ένα πράγμα. Άλλο πράγμα. Τρίτο πράγμα. Τέλος.",
+])
+def test_half_edited_line_keeps_some_likeness(spark, text):
+    rows = spark.createDataFrame([(1, text), (2, "z" * len(text))], "doc_id long, text string")
+    assert 0 < fingerprints.compare_versions(rows).filter("doc_id = 1").first().near_edited < 1
