@@ -66,22 +66,24 @@ def best_rule(host_: Column, path_: Column, rules: Sequence[Rule]) -> Column:
     return chosen
 
 
-def parent(host_: Column) -> Column:
-    """Parent domain of a host; empty for a domain of two labels or fewer."""
-    return F.regexp_extract(host_, r"^[^.]+\.(.+\..+)$", 1)
+def parents(host_: Column) -> Column:
+    """Each domain from a host up to three labels (``a``) with its parent domain (``b``)."""
+    labels = F.split(host_, r"\.")
+    domain = lambda at: F.array_join(F.slice(labels, at, F.size(labels)), ".")
+    starts = F.when(F.size(labels) > 2, F.sequence(F.lit(1), F.size(labels) - 2))
+    return F.transform(starts, lambda at: F.struct(domain(at).alias("a"), domain(at + 1).alias("b")))
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
     """Directed edges ``a``, ``b`` between hosts with ``weight``.
 
     ``pages`` has ``host`` and ``html``. Every page linking to another host adds one to their edge. A host
-    and its parent domain are tied both ways."""
+    and its parent domain are tied both ways, and so are all domains above it, with or without pages."""
     linked = pages.select(F.col("host").alias("a"), F.explode(F.array_distinct(
         F.transform(F.regexp_extract_all("html", F.lit(LINKS), F.lit(1)), host)
     )).alias("b"))
     hosts = linked.select(F.col("b").alias("a")).unionByName(pages.select(F.col("host").alias("a"))).distinct()
-    up = hosts.select("a", parent(F.col("a")).alias("b"))
-    up = up.unionByName(up.select(F.col("b").alias("a"), parent(F.col("b")).alias("b"))).distinct()
+    up = hosts.select(F.inline(parents(F.col("a")))).distinct()
     ties = up.unionByName(up.select(F.col("b").alias("a"), F.col("a").alias("b")))
     return linked.unionByName(ties).filter((F.col("a") != F.col("b")) & (F.col("a") != "") & (F.col("b") != "")).groupBy(
         "a", "b"

@@ -257,3 +257,10 @@ def test_language_model_is_read_from_the_shared_folder(spark):
 def test_half_edited_line_keeps_some_likeness(spark, text):
     rows = spark.createDataFrame([(1, text), (2, "z" * len(text))], "doc_id long, text string")
     assert 0 < fingerprints.compare_versions(rows).filter("doc_id = 1").first().near_edited < 1
+
+
+def test_distrust_reaches_hosts_many_labels_below(spark):
+    pages = spark.createDataFrame(
+        [(1, "http://bad.com/de/", ""), (2, "http://a.b.c.d.bad.com/x", "")], "page_id long, url string, html string"
+    )
+    assert {r.page_id: r.verdict for r in urls.judge_pages(pages).collect()} == {1: "block", 2: "block"}
