@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from searchpulse.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
-ROUNDS = 12
+TOLERANCE = 1e-6  # rank that a few more rounds may still add, summed over all hosts
+ROUNDS = 4  # between looks at what is still moving
 LINKS = r"""(?i)href\s*=\s*["']?([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
 
 
@@ -90,11 +91,12 @@ def host_edges(pages: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("weight"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank: ``host`` and ``trust`` and ``distrust`` of every host.
 
     ``seeds`` has ``host``, ``good`` and ``bad`` (page counts). Trust follows edges, distrust their reverse;
-    each sums to one at most."""
+    each sums to one at most. Ranks only grow from round to round. It ends when their sum grows by less than
+    ``tolerance`` and no further host is reached."""
     ensure_checkpoint_dir(edges.sparkSession)
     totals = seeds.agg(F.sum("good").alias("g"), F.sum("bad").alias("b")).first()
     start = seeds.select(F.col("host"), F.lit("trust").alias("kind"), (F.col("good") / F.lit(totals.g or 1)).alias("seed")).unionByName(
@@ -108,12 +110,16 @@ def spread(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFram
         F.col("a").alias("host"), "kind", "b", (DAMPING * F.col("weight") / F.col("total")).alias("share")
     ).checkpoint(eager=True)
     fresh = start.select("host", "kind", (F.col("seed") * (1 - DAMPING)).alias("rank")).checkpoint(eager=True)
-    ranks = fresh
-    for number in range(1, rounds + 1):
-        moved = steps.join(ranks, ["host", "kind"]).select(F.col("b").alias("host"), "kind", (F.col("rank") * F.col("share")).alias("rank"))
-        ranks = moved.unionByName(fresh).groupBy("host", "kind").agg(F.sum("rank").alias("rank"))
-        if number % 4 == 0:
-            ranks = ranks.checkpoint(eager=True)
+    ranks, total, reached = fresh, 0.0, -1
+    while True:
+        for _ in range(ROUNDS):
+            moved = steps.join(ranks, ["host", "kind"]).select(F.col("b").alias("host"), "kind", (F.col("rank") * F.col("share")).alias("rank"))
+            ranks = moved.unionByName(fresh).groupBy("host", "kind").agg(F.sum("rank").alias("rank"))
+        ranks = ranks.checkpoint(eager=True)
+        now = ranks.agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"), F.count(F.lit(1)).alias("reached")).first()
+        if now.reached == reached and now.total - total < tolerance:
+            break
+        total, reached = now.total, now.reached
     pick = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
     return ranks.groupBy("host").agg(pick("trust"), pick("distrust"))
 

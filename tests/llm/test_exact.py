@@ -264,3 +264,12 @@ def test_distrust_reaches_hosts_many_labels_below(spark):
         [(1, "http://bad.com/de/", ""), (2, "http://a.b.c.d.bad.com/x", "")], "page_id long, url string, html string"
     )
     assert {r.page_id: r.verdict for r in urls.judge_pages(pages).collect()} == {1: "block", 2: "block"}
+
+
+def test_distrust_follows_long_chains_of_links(spark):
+    chain = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">') for i in range(20)]
+    pages = spark.createDataFrame(
+        [*chain, (20, "http://h20.net/", '<a href="http://bad.com/de/">'), (21, "http://bad.com/de/", "")],
+        "page_id long, url string, html string",
+    )
+    assert {r.verdict for r in urls.judge_pages(pages).collect()} == {"block"}
