@@ -131,12 +131,14 @@ def train(
 ) -> FactorizationMachine:
     """Fit on at most ``max_rows`` labelled rows outside fold 0 of :data:`FOLDS`.
 
-    The sample of labels is bounded, so it is sent to the documents, which stay in place."""
+    The sample of labels is bounded, so it is sent to the documents, which stay in place. Of a repeated id one
+    row is used, that with the lowest text, so the examples are bounded too."""
     wanted = labels.filter(F.col(label_col).isNotNull() & (fold(id_col, FOLDS) != 0)).select(
         F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("_y")
     )
     chosen = F.broadcast(sample_rows(wanted, max_rows, "_id", "_y"))
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(chosen, "_id")
+    rows = rows.groupBy("_id").agg(F.min("_text").alias("_text"), F.min("_y").alias("_y"))
     return fit(collect_examples(rows, "_text", "_y", features))
 
 

@@ -110,3 +110,12 @@ def test_correlated_voters_count_once():
 def test_fold_of_a_null_id(spark):
     row = spark.sql("select cast(null as bigint) as i, 10L as j").select(fold("i", 5).alias("i"), fold("j", 5).alias("j")).first()
     assert row.i == 0 and 0 <= row.j < 5
+
+
+def test_repeated_ids_give_one_example_each(spark, monkeypatch):
+    docs = spark.createDataFrame([(i % 10, f"text {i}") for i in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, quality int")
+    monkeypatch.setattr(quality, "fit", len)
+    outside = labels.filter(fold("doc_id", quality.FOLDS) != 0).count()
+    assert quality.train(docs, labels) == outside
+    assert quality.train(docs, labels, max_rows=3) == 3
