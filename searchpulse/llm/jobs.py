@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchpulse.llm import (
     decontamination,
     fingerprints,
+    jaccard_join,
     language,
     licenses,
     ngram_lm,
     packing,
     quality,
     simhash,
+    token_alignment,
     toxicity,
     urls,
 )
@@ -83,3 +87,13 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
     return licenses.find_licenses(_read(spark, root, "documents")).withColumn(
         "n_notices", F.size("licenses")
     ).withColumn("license", F.get(F.col("licenses.license"), F.lit(0)))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Component of documents whose five-word shingles are at least 80 % alike, for every document."""
+    return jaccard_join.near_duplicate_classes(_read(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer align on every document."""
+    return token_alignment.align_documents(_read(spark, root, "documents"), os.environ["TOKENIZER_DIR"])
