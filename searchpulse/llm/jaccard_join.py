@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchpulse.operators.graph import component_stars
@@ -38,6 +38,10 @@ KNOWN_FROM = 8
 COUNTED = 1 << 22
 # Sizes up to which enumerating pairs is considered.
 LIGHT_LIMIT = 64
+# Size up to which a table is sent to all executors instead of being shuffled with the texts.
+BROADCAST_BYTES = 32 << 20
+# Hubs that a group of near-copies is compared with in one turn.
+HUBS = 8
 # Members of one inverted list compared in one block.
 BLOCK = 1024
 
@@ -218,8 +222,7 @@ def _postings(sets: DataFrame, likeness: int) -> DataFrame:
         F.explode(F.flatten(F.transform("first", every))).alias("entry"), "set", "n"
     )
     filed = scanned.unionByName(pairs)
-    shared = filed.groupBy("entry").agg(F.count(F.lit(1)).alias("length")).filter(F.col("length") > 1)
-    return filed.join(shared, "entry")
+    return filed.withColumn("length", F.count(F.lit(1)).over(Window.partitionBy("entry"))).filter(F.col("length") > 1)
 
 
 def _close(a: str, b: str, likeness: int) -> Column:
@@ -239,18 +242,22 @@ def _promising(likeness: int) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, likeness: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose whole sets are alike enough."""
-    pairs = pairs.checkpoint(eager=True)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set").select(
-        "set", "text_hash"
+        "set", "text_hash", "n"
     ).checkpoint(eager=True)
+    few, shingles = wanted.agg(F.count(F.lit(1)) * 32 <= BROADCAST_BYTES, F.coalesce(F.sum("n"), F.lit(0))).first()
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(t.as_py(), width).view(np.int64) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("set"), pa.array(found, pa.list_(pa.int64()))], ["set", "s"])
 
-    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(wanted, "text_hash").select("set", "text")
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(
+        F.broadcast(wanted) if few else wanted, "text_hash"
+    ).select("set", "text")
     whole = texts.mapInArrow(hashed, "set long, s array<long>").dropDuplicates(["set"]).checkpoint(eager=True)
+    if shingles * 8 <= BROADCAST_BYTES:
+        whole = F.broadcast(whole)
     both = F.size(F.array_intersect("s", "t"))
     return pairs.join(whole.withColumnRenamed("set", "a"), "a").join(
         whole.select(F.col("set").alias("b"), F.col("s").alias("t")), "b"
@@ -258,14 +265,20 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, li
 
 
 def _hub_pairs(postings: DataFrame, turn: int, likeness: int) -> DataFrame:
-    """Each set with the hub that it shares most entries with; every list has one hub a turn."""
+    """Each set with the hubs that it shares most entries with. Every list has one hub a turn, and lists of the same sets
+    have one of a few, so that a set far from one hub can still link to the next."""
     hubs = postings.groupBy("entry").agg(
-        F.min_by(F.struct("set", "n", "component"), F.xxhash64("set", F.lit(turn))).alias("hub")
+        F.min_by(F.struct("set", "n", "component"), F.xxhash64("set", F.lit(turn), F.pmod("entry", F.lit(HUBS)))).alias("hub")
     )
     met = postings.join(hubs, "entry").filter(F.col("component") != F.col("hub.component")).select(
         F.col("set").alias("a"), F.col("hub.set").alias("b"), "n", F.col("hub.n").alias("m")
     ).filter(_close("n", "m", likeness)).groupBy("a", "b", "n", "m").agg(F.count(F.lit(1)).alias("shared"))
-    return met.filter(_promising(likeness)).groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+    order = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
+    # A hub stands for about one in so many of the entries that it shares with a set.
+    likely = met.withColumn("shared", F.col("shared") * HUBS).filter(_promising(likeness))
+    return likely.withColumn("place", F.row_number().over(order)).filter(
+        F.col("place") <= HUBS
+    ).select("a", "b")
 
 
 def _open_pairs(postings: DataFrame, likeness: int) -> DataFrame:
@@ -294,15 +307,13 @@ def _open_count(postings: DataFrame) -> int:
 def _components(sets: DataFrame, docs: DataFrame, width: int, likeness: int) -> DataFrame:
     """Per set in a component with others: ``set`` and ``component``, the least set in it."""
     postings = _postings(sets, likeness).withColumn("component", F.col("set")).checkpoint(eager=True)
-    filed, links, stars, turn = postings.count(), None, None, 0
-    while True:
-        left = _open_count(postings)
-        if not left:
-            break
-        # Hubs for as long as comparing the rest pair by pair would cost more than the lists themselves.
-        last = left <= filed or (turn and left > before * 0.9)
-        pairs = _open_pairs(postings, likeness) if last else _hub_pairs(postings, turn, likeness)
-        found = _verified(pairs, sets, docs, width, likeness)
+    filed, links, stars, turn, useful = postings.count(), None, None, 0, True
+    while left := _open_count(postings):
+        # Hubs for as long as they link many sets and comparing the rest pair by pair would cost more than the lists.
+        last = left <= filed or not useful
+        pairs = (_open_pairs(postings, likeness) if last else _hub_pairs(postings, turn, likeness)).checkpoint(eager=True)
+        found = _verified(pairs, sets, docs, width, likeness).checkpoint(eager=True)
+        useful = found.count() * 10 > pairs.count()
         links = found if links is None else links.unionByName(found)
         stars = component_stars(links).select(F.col("a").alias("set"), F.col("b").alias("least"))
         if last:
@@ -310,7 +321,7 @@ def _components(sets: DataFrame, docs: DataFrame, width: int, likeness: int) ->
         postings = postings.join(stars, "set", "left").withColumn("component", F.coalesce("least", "set")).drop(
             "least"
         ).checkpoint(eager=True)
-        before, turn = left, turn + 1
+        turn += 1
     if stars is None:
         stars = sets.select("set", F.col("set").alias("least")).limit(0)
     return stars.withColumnRenamed("least", "component")

@@ -297,7 +297,8 @@ def align_documents(
         some = _usual(rows, known.filter(F.pmod(F.xxhash64("pair"), F.lit(parts)) == part).toArrow())
         sums = some if sums is None else sums.unionByName(some)
     totals = sums.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-    return rows.join(totals, "row").select(
-        F.col("id").alias(id_col), "n_a", "n_b", "n_groups", (F.octet_length("links") / 4).cast("long").alias("n_links"),
+    # Only the number of links goes through the join, not the links.
+    return rows.withColumn("n_links", (F.octet_length("links") / 4).cast("long")).drop("links").join(totals, "row").select(
+        F.col("id").alias(id_col), "n_a", "n_b", "n_groups", "n_links",
         "n_best", "count_sum", "groups_sha256",
     )
