@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchpulse.operators import quality
+from searchpulse.operators import quality, rescale
 from searchpulse.plans import bundles
 from searchpulse.plans.layer_jobs import DEFAULT_RUN_TIME
 from searchpulse.schemas import BRONZE
@@ -161,3 +161,13 @@ def interest_by_city(spark: SparkSession, root: str) -> DataFrame:
 def interest_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Country-resolution rows of the worldwide request (geo '')."""
     return breakdowns.interest_by_country(read_landed(spark, root, "region_breakdowns"))
+
+
+def comparable_interest(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """A factor per response that puts all responses on one scale; the rescaled long series is written beside it."""
+    responses = _responses(spark, root)
+    out = job_dir(spark, "comparable_interest", run)
+    overwrite_table(rescale.comparable_factors(responses), f"{out}/factors")
+    factors = spark.read.parquet(f"{out}/factors")
+    overwrite_table(rescale.rescaled_interest(responses, factors), f"{out}/series")
+    return factors
