@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from urllib.parse import quote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -65,16 +67,10 @@ def append_run(
     fmt: str = "parquet",
     run_column: str = "run_id",
 ) -> None:
-    """Append one run's rows at most once: the rows land in partition ``run_id``,
-    which is overwritten (not added to) when the run is repeated."""
-    tagged = df.withColumn(run_column, F.lit(str(run_id)))
-    (
-        tagged.write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(run_column)
-        .save(path)
-    )
+    """Append one run's rows at most once: the rows land in partition ``run_id``, which is overwritten
+    (not added to) when the run is repeated, also when the run now has no rows."""
+    partition = f"{run_column}={quote(str(run_id), safe=' ')}"
+    df.drop(run_column).write.format(fmt).mode("overwrite").save(f"{path.rstrip('/')}/{partition}")
 
 
 def append_new_groups(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str]) -> None:
@@ -110,7 +106,7 @@ def register_table(
     """Create the namespace if missing and expose ``path`` as table ``name``.
 
     The schema is given, so a table without rows can be registered too. An existing registration
-    is replaced (metadata only; the table is external). Partitions on disk are added to the
+    is replaced, which leaves its files alone; a table that owns its files, or a view, is refused. Partitions on disk are added to the
     catalog each time, those of later runs included. Returns the qualified name.
     """
     qualified = name
@@ -118,7 +114,11 @@ def register_table(
         location = f" LOCATION '{namespace_location}'" if namespace_location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`{location}")
         qualified = f"`{namespace}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    if spark.catalog.tableExists(qualified):
+        kind = spark.catalog.getTable(qualified).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{qualified} exists as {kind}; replacing it would lose it")
+        spark.sql(f"DROP TABLE {qualified}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE {qualified} ({columns}) USING {fmt}{parts} LOCATION '{path}'")
@@ -141,18 +141,35 @@ def merge_rows(
     """Rows after an upsert: target rows without a matching source key, plus all source rows.
 
     With ``null_safe=False`` keys compare with ``=``, so a NULL key never
-    matches and its source row is inserted again.
+    matches and its source row is inserted again. Columns that only one side has stay, NULL in
+    the rows of the other.
     """
     t = target.alias("_t")
     s = source.select(*keys).alias("_s")
     kept = t.join(s, _key_match(t, s, keys, null_safe), "left_anti")
-    return kept.select(*source.columns).unionByName(source)
+    return kept.unionByName(source, allowMissingColumns=True)
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path + "/_SUCCESS")
 
 
+def _with_stored(spark: SparkSession, schema: StructType, paths: Sequence[str], fmt: str) -> StructType:
+    """``schema`` and the columns that only the tables at ``paths`` have."""
+    fields = list(schema.fields)
+    for path in paths:
+        try:
+            stored = spark.read.format(fmt).option("mergeSchema", True).load(path).schema
+        except AnalysisException as error:
+            # A partitioned table without rows has no file to take a schema from.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            continue
+        known = {f.name for f in fields}
+        fields += [f for f in stored.fields if f.name not in known]
+    return StructType(fields)
+
+
 def _publish(staged: DataFrame, path: str, fmt: str, partition_by: Sequence[str] | None) -> None:
     """Overwrite the table, or only the partitions that ``staged`` holds."""
     if not partition_by:
@@ -174,8 +191,10 @@ def _through_staging(
     """Replace the table at ``path`` by ``merge(table)``, restartable at any point.
 
     The merged rows are staged first. If a stopped call left complete staging output,
-    that is published before the merge reads the table."""
+    that is published before the merge reads the table. Columns that only the table has are kept."""
     staging = f"{path.rstrip('/')}__staging"
+    stored = [p for p, there in ((path, path_exists(spark, path)), (staging, _complete(spark, staging))) if there]
+    schema = _with_stored(spark, schema, stored, fmt)
     read = lambda folder: spark.read.format(fmt).schema(schema).load(folder).select(*schema.fieldNames())
     if _complete(spark, staging):
         _publish(read(staging), path, fmt, partition_by)
@@ -217,12 +236,28 @@ def upsert(
             return source
         if partition_by:
             touched = source.select(*partition_by).distinct()
-            target = target.join(touched, list(partition_by), "left_semi").select(*source.columns)
+            target = target.join(touched, list(partition_by), "left_semi")
         return merge_rows(target, source, keys, null_safe)
 
     _through_staging(spark, path, source.schema, partition_by, fmt, merge)
 
 
+def replace_rows(
+    spark: SparkSession, gone: DataFrame, rows: DataFrame, path: str, keys: Sequence[str], fmt: str = "parquet"
+) -> None:
+    """Take the keys in ``gone`` out of the table at ``path`` and put ``rows`` in. NULL is a key value like any other.
+
+    Restartable like an upsert, and repeating it changes nothing as long as ``gone`` holds the keys of ``rows``."""
+
+    def merge(stored: DataFrame | None) -> DataFrame:
+        if stored is None:
+            return rows
+        kept = stored.join(gone, _key_match(stored, gone, keys, null_safe=True), "left_anti")
+        return kept.unionByName(rows, allowMissingColumns=True)
+
+    _through_staging(spark, path, rows.schema, None, fmt, merge)
+
+
 def export_csv(df: DataFrame, folder: str, label: str, stamp: str) -> str | None:
     """Write ``df`` as CSV with a header under ``{folder}/{label}_{stamp}``.
 
@@ -267,7 +302,7 @@ def merge_best(
         rows = batch
         if stored is not None:
             touched = batch.select(*partition_by).distinct()
-            rows = stored.join(touched, list(partition_by), "left_semi").select(*batch.columns).unionByName(batch)
+            rows = stored.join(touched, list(partition_by), "left_semi").unionByName(batch, allowMissingColumns=True)
         w = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 

@@ -119,3 +119,33 @@ def test_register_table_is_idempotent(spark, scratch):
     name = register_table(spark, "t", path, spark.range(1).schema, namespace="sp_test", namespace_location=f"{scratch}/ns")
     assert register_table(spark, "t", path, spark.range(1).schema, namespace="sp_test", namespace_location=f"{scratch}/ns") == name
     assert spark.table(name).count() == 3
+
+
+@pytest.mark.parametrize(("write", "partition_by"), [("upsert", None), ("upsert", ["date"]), ("merge_best", ["date"])])
+def test_columns_that_only_the_table_has_survive(spark, scratch, partition_by, write):
+    path = f"{scratch}/silver"
+    upsert(spark, _silver(spark, ROWS).withColumn("extra", F.lit("kept")), path, clean.SILVER_KEYS, True, partition_by)
+    changed = _silver(spark, [(date(2024, 1, 7), "alpha", 99, "US")])
+    if write == "upsert":
+        upsert(spark, changed, path, clean.SILVER_KEYS, True, partition_by)
+    else:
+        merge_best(spark, changed, path, clean.SILVER_KEYS, [F.desc("interest_value")], partition_by)
+    got = {(r.keyword, r.interest_value, r.extra) for r in spark.read.option("mergeSchema", True).parquet(path).collect()}
+    assert {("alpha", 99, None), ("alpha", 0, "kept"), ("beta", 30, "kept")} <= got
+
+
+def test_run_repeated_without_rows_is_empty(spark, scratch):
+    rows = spark.createDataFrame([(1,), (2,)], "n int")
+    for run, df in (("a b/1", rows), ("second", rows), ("a b/1", rows.limit(0))):
+        append_run(df, f"{scratch}/runs", run)
+    stored = spark.read.parquet(f"{scratch}/runs")
+    assert sorted(map(tuple, stored.collect())) == [(1, "second"), (2, "second")]
+
+
+def test_managed_table_is_never_dropped(spark, scratch):
+    rows = spark.createDataFrame([(1,)], "n int")
+    rows.write.saveAsTable("owned_rows")
+    with pytest.raises(ValueError, match="owned_rows"):
+        register_table(spark, "owned_rows", f"{scratch}/elsewhere", rows.schema)
+    assert spark.table("owned_rows").count() == 1
+    spark.sql("DROP TABLE owned_rows")
