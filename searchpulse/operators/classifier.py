@@ -3,9 +3,9 @@ trending searches with Spark ML: tokenise, hashed term frequencies, and an
 L2-regularised multinomial logistic regression. Training and scoring are
 distributed; the model is a fixed-size weight vector per label.
 
-When the model is unsure (top probability under ``BACKOFF``), the term gets
-the most frequent training label: text that carries little evidence about
-the category then costs no accuracy against that baseline.
+Whether text tells the category at all differs between feeds. So the model is first fitted without a fifth of
+the training examples. If it does not beat the most frequent label on that fifth, every term gets that label:
+text without evidence then costs no accuracy. Otherwise the model is fitted again on all of them.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ from searchpulse.session import ensure_checkpoint_dir
 HOLDOUT_FOLDS = 5
 NUM_FEATURES = 1 << 14
 MAX_ITER = 30
-REG_PARAM = 1.0
-BACKOFF = 0.5
+REG_PARAM = 0.01
 
 
 def training_examples(searches: DataFrame) -> DataFrame:
@@ -33,9 +32,10 @@ def training_examples(searches: DataFrame) -> DataFrame:
     )
 
 
-def is_holdout(df: DataFrame) -> F.Column:
-    """The fixed held-out fifth: a hash of (path, position) modulo 5 equals 0."""
-    return F.pmod(F.xxhash64("path", "position"), F.lit(HOLDOUT_FOLDS)) == 0
+def is_holdout(df: DataFrame, salt: int | None = None) -> F.Column:
+    """A fixed fifth: a hash of (path, position) modulo 5 equals 0. Another ``salt`` gives another fifth."""
+    keys = ["path", "position"] + ([] if salt is None else [F.lit(salt)])
+    return F.pmod(F.xxhash64(*keys), F.lit(HOLDOUT_FOLDS)) == 0
 
 
 def _pipeline():
@@ -52,8 +52,8 @@ def _pipeline():
 
 
 def train(examples: DataFrame):
-    """Fit on ``examples`` (label, text). Returns ``(labels, model)``: the label
-    names in index order (most frequent first) and the fitted pipeline."""
+    """Fit on ``examples`` (path, position, label, text). Returns ``(labels, model, trusted)``: the label names in index order
+    (most frequent first), the fitted pipeline, and whether it beats the most frequent label."""
     from pyspark.ml.feature import StringIndexer
 
     # Fitting passes over the examples many times: materialise them once in
@@ -61,19 +61,25 @@ def train(examples: DataFrame):
     ensure_checkpoint_dir(examples.sparkSession)
     examples = examples.checkpoint(eager=True)
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="skip").fit(examples)
-    model = _pipeline().fit(indexer.transform(examples))
-    return list(indexer.labels), model
+    indexed = indexer.transform(examples)
+    back = is_holdout(examples, salt=1)
+    model = _pipeline().fit(indexed.filter(~back))
+    # Index 0 is the most frequent label.
+    right, usual = model.transform(indexed.filter(back)).agg(
+        F.count_if(F.col("prediction") == F.col("label_idx")), F.count_if(F.col("label_idx") == 0)
+    ).first()
+    trusted = right > usual
+    return list(indexer.labels), _pipeline().fit(indexed) if trusted else model, trusted
 
 
 def predict(trained, texts: DataFrame) -> DataFrame:
-    """Add ``predicted_category`` and ``confidence`` (the top class probability)
+    """Add ``predicted_category`` and ``confidence`` (that category's probability)
     to ``texts``, which holds a ``text`` column."""
     from pyspark.ml.functions import vector_to_array
 
-    labels, model = trained
+    labels, model, trusted = trained
     scored = model.transform(texts).withColumn("_p", vector_to_array("probability"))
-    # Label index 0 is the most frequent training label: the backoff.
-    chosen = F.when(F.array_max("_p") >= BACKOFF, F.col("prediction").cast("int")).otherwise(F.lit(0))
+    chosen = F.col("prediction").cast("int") if trusted else F.lit(0)
     names = F.array(*[F.lit(x) for x in labels])
     return scored.withColumn("_i", chosen).withColumn(
         "predicted_category", F.element_at(names, F.col("_i") + 1)

@@ -207,7 +207,7 @@ def validate_breakouts(breakouts: DataFrame, silver: DataFrame, recent_weeks: in
 
     The query (lower-cased, trimmed) is matched to silver keywords in the
     response's geo (all geos for a worldwide response). Over the weeks up to
-    the fetch: ``confirmed`` when the mean of the last ``recent_weeks`` is at
+    the fetch: ``growth`` when the mean of the last ``recent_weeks`` is at
     least ``growth`` x the mean of the ``prior_weeks`` before them (sustained,
     consumer-driven growth); ``spike`` when a single recent week reaches
     ``spike`` x the prior mean but the recent mean does not (a news-driven
@@ -236,7 +236,7 @@ def validate_breakouts(breakouts: DataFrame, silver: DataFrame, recent_weeks: in
     prior = F.coalesce(F.col("prior_mean"), F.lit(0.0))
     verdict = (
         F.when(F.col("weeks_found") == 0, F.lit("no_series"))
-        .when((F.col("recent_mean") > 0) & (F.col("recent_mean") >= growth * prior), F.lit("confirmed"))
+        .when((F.col("recent_mean") > 0) & (F.col("recent_mean") >= growth * prior), F.lit("growth"))
         .when((F.col("recent_peak") > 0) & (F.col("recent_peak") >= spike * prior), F.lit("spike"))
         .otherwise(F.lit("flat"))
     )

@@ -95,11 +95,30 @@ def related_query_counts(searches: DataFrame) -> DataFrame:
     )
 
 
+ALERT_ORDER = ("modified_at", "path", "position")
+
+
+def in_retail_context(terms: Sequence[str] = ANALYSER_RETAIL_TERMS) -> Column:
+    """Whether the query, or the space-joined breakdown, contains a retail term."""
+    return contains_any("query", terms) | contains_any(F.array_join("trend_breakdown", " "), terms)
+
+
 def retail_by_context(searches: DataFrame, terms: Sequence[str] = ANALYSER_RETAIL_TERMS) -> DataFrame:
     """Searches whose query, or whose space-joined breakdown, contains a retail term."""
-    context = F.array_join("trend_breakdown", " ")
-    hit = contains_any("query", terms) | contains_any(context, terms)
-    return searches.filter(hit).select("path", "position", "query")
+    return searches.filter(in_retail_context(terms)).select("path", "position", "query")
+
+
+def retail_alerts(searches: DataFrame, growth: int = 1000) -> DataFrame:
+    """Retail searches that grew by at least ``growth`` percent: one row per region, day and query (lower-cased, trimmed),
+    from the earliest file, then the smallest path and position."""
+    rows = searches.filter(
+        in_retail_context() & (F.col("increase_percentage") >= growth) & F.col("query").isNotNull()
+    ).select(
+        "region", utc_date("modified_at").alias("day"), normalize_query("query").alias("query"), "path", "position",
+        "search_volume", "increase_percentage", "modified_at",
+    )
+    w = Window.partitionBy("region", "day", "query").orderBy(*ALERT_ORDER)
+    return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
 def flatten_trends(searches: DataFrame, related: int = 5) -> DataFrame:

@@ -4,6 +4,7 @@ for a keyword list, each made of several named DataFrames plus a summary."""
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,22 @@ COMPANY_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class BundleOptions:
+    """Which datasets a bundle holds. ``multi_countries`` are geos: None takes every country, an empty list none."""
+
+    include_geo_breakdown: bool = True
+    resolutions: tuple[str, ...] = (breakdowns.REGION, breakdowns.CITY)
+    include_related: bool = True
+    include_worldwide: bool = False
+    multi_countries: tuple[str, ...] | None = None
+
+    def __post_init__(self) -> None:
+        unknown = set(self.resolutions) - {breakdowns.REGION, breakdowns.CITY}
+        if unknown:
+            raise ValueError(f"unknown resolutions: {sorted(unknown)}")
+
+
 def company_snapshot(
     companies: DataFrame,
     places: DataFrame,
@@ -53,10 +70,9 @@ def complete_dataset(
     countries: DataFrame,
     keywords: DataFrame | Iterable[str],
     geo: str,
-    include_worldwide: bool = False,
-    multi_countries: bool = True,
+    options: BundleOptions = BundleOptions(),
 ) -> dict[str, DataFrame]:
-    """Every dataset for a keyword list by name, restricted to those keywords.
+    """The chosen datasets for a keyword list by name, restricted to those keywords.
 
     Write them first and give the written tables to :func:`dataset_summary`, so
     that none is computed twice."""
@@ -66,18 +82,22 @@ def complete_dataset(
     keys = keywords.select(F.col(keywords.columns[0]).alias("keyword")).distinct()
     datasets: dict[str, DataFrame] = {
         "interest_over_time": interest.interest_over_time(responses, keys, geo),
-        "interest_by_region": interest.restrict_keywords(breakdowns.interest_by_region(places, geo), keys),
-        "interest_by_city": interest.restrict_keywords(breakdowns.interest_by_city(places, geo), keys),
     }
-    if include_worldwide:
+    for resolution in options.resolutions if options.include_geo_breakdown else ():
+        datasets[f"interest_by_{resolution.lower()}"] = interest.restrict_keywords(
+            breakdowns.interest_by_place(places, resolution, geo), keys
+        )
+    if options.include_worldwide:
         datasets["interest_by_country"] = interest.restrict_keywords(
             breakdowns.interest_by_country(places), keys
         )
-    datasets["related_queries"] = interest.restrict_keywords(breakdowns.related_queries(related), keys)
-    if multi_countries:
-        datasets["multi_country"] = interest.restrict_keywords(
-            interest.multi_country_interest(responses, countries), keys
-        )
+    if options.include_related:
+        near = related.filter(F.col("geo") == geo)
+        datasets["related_queries"] = interest.restrict_keywords(breakdowns.related_queries(near), keys)
+    chosen = options.multi_countries
+    if chosen is None or chosen:
+        known = countries if chosen is None else countries.filter(F.col("geo").isin(list(chosen)))
+        datasets["multi_country"] = interest.restrict_keywords(interest.multi_country_interest(responses, known), keys)
     return datasets
 
 
@@ -104,10 +124,12 @@ def dataset_summary(datasets: dict[str, DataFrame], keywords: DataFrame) -> Data
     )
 
 
-def request_metadata(spark: SparkSession, keywords: Iterable[str] | None, geo: str,
-                     include_worldwide: bool, multi_countries: bool, requested_at) -> DataFrame:
+def request_metadata(
+    spark: SparkSession, keywords: Iterable[str], geo: str, options: BundleOptions, requested_at
+) -> DataFrame:
     """One row recording a bundle request: keywords, geo and options."""
     return spark.createDataFrame(
-        [(list(keywords) if keywords is not None else None, geo, include_worldwide, multi_countries)],
-        "keywords array<string>, geo string, include_worldwide boolean, multi_countries boolean",
+        [(list(keywords), geo, *asdict(options).values())],
+        "keywords array<string>, geo string, include_geo_breakdown boolean, resolutions array<string>, include_related boolean, "
+        "include_worldwide boolean, multi_countries array<string>",
     ).withColumn("requested_at", F.lit(requested_at).cast("timestamp"))

@@ -118,8 +118,8 @@ def company_snapshot(spark: SparkSession, root: str, run: str | None = None) ->
     return spark.read.parquet(f"{out}/company_breakdowns").select(*bundles.COMPANY_COLUMNS)
 
 
-def complete_dataset(spark: SparkSession, root: str, include_worldwide: bool = False,
-                     multi_countries: bool = True, run: str | None = None) -> DataFrame:
+def complete_dataset(spark: SparkSession, root: str, options: bundles.BundleOptions = bundles.BundleOptions(),
+                     run: str | None = None) -> DataFrame:
     """Every dataset for the company keywords in the primary geo, each written as
     its own table with the request metadata; returns the summary."""
     geo = primary_geo(spark, root)
@@ -127,14 +127,14 @@ def complete_dataset(spark: SparkSession, root: str, include_worldwide: bool = F
     datasets = bundles.complete_dataset(
         _responses(spark, root), read_landed(spark, root, "region_breakdowns"),
         read_landed(spark, root, "related_responses"), read_landed(spark, root, "countries"),
-        keys, geo, include_worldwide, multi_countries,
+        keys, geo, options,
     )
     out = job_dir(spark, "complete_dataset", run)
     for name, df in datasets.items():
         overwrite_table(df, f"{out}/{name}")
     # The requested keywords are a parameter of the bundle, one or two per company.
     requested = sorted({r.keyword for r in keys.collect() if r.keyword is not None})
-    meta = bundles.request_metadata(spark, requested, geo, include_worldwide, multi_countries, DEFAULT_RUN_TIME)
+    meta = bundles.request_metadata(spark, requested, geo, options, DEFAULT_RUN_TIME)
     export_json(meta, f"{out}/metadata")
     written = {name: spark.read.schema(df.schema).parquet(f"{out}/{name}") for name, df in datasets.items()}
     overwrite_table(bundles.dataset_summary(written, keys), f"{out}/summary")
@@ -171,3 +171,13 @@ def comparable_interest(spark: SparkSession, root: str, run: str | None = None)
     factors = spark.read.parquet(f"{out}/factors")
     overwrite_table(rescale.rescaled_interest(responses, factors), f"{out}/series")
     return factors
+
+
+def wide_response_ingest(spark: SparkSession, tables: DataFrame, catalog_rows: DataFrame, ingested_at=DEFAULT_RUN_TIME,
+                         run: str | None = None) -> DataFrame:
+    """Wide interest tables -> long bronze rows with catalog categories, appended to the bronze table."""
+    rows = interest.with_categories(interest.wide_tables_to_long(tables), catalog_rows, ingested_at)
+    columns = ["date", "keyword", "interest_value", "geo", "category", "ingested_at"]
+    path = f"{job_dir(spark, 'wide_response_ingest', run)}/bronze"
+    append_evolving(rows.select(*columns), path)
+    return read_table(spark, path, schema=BRONZE).select(*columns)

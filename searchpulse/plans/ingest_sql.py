@@ -125,7 +125,8 @@ places AS (
 rel AS (
   SELECT e.key AS keyword,
          coalesce(len(e.value.top), 0) + coalesce(len(e.value.rising), 0) AS n
-  FROM (SELECT unnest(map_entries(related)) AS e FROM related_responses)
+  FROM (SELECT unnest(map_entries(related)) AS e FROM related_responses
+        WHERE geo = (SELECT geo FROM g))
 ),
 sizes AS (
   SELECT 'interest_over_time' AS dataset, count(*) AS size FROM long

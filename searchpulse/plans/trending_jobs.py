@@ -256,3 +256,12 @@ def unknown_countries(spark: SparkSession, root: str) -> DataFrame:
     return daily.unknown_countries(
         read_landed(spark, root, "daily_trend_lists"), read_landed(spark, root, "countries")
     )
+
+
+def trending_week_history(spark: SparkSession, root: str, last_day: str | None = None, run: str | None = None) -> DataFrame:
+    """The last seven days of trending searches per region, also written as one JSON document per region."""
+    out = job_dir(spark, "trending_week_history", run)
+    overwrite_table(snapshots.week_history(_files(spark, root), last_day), f"{out}/searches")
+    history = spark.read.parquet(f"{out}/searches")
+    snapshots.history_documents(history).write.mode("overwrite").partitionBy("region").text(f"{out}/documents")
+    return history.select("region", "day", "position", "path", "query", "search_volume", "increase_percentage")

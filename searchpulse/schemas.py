@@ -172,10 +172,17 @@ PAYLOAD = _struct(
 # A snapshot file in list shape: [{date, data: PAYLOAD}, ...].
 SNAPSHOT_LIST = ArrayType(_struct(("date", StringType()), ("data", PAYLOAD)))
 
+RISING_FOLLOWUPS = _struct(
+    ("response_id", LongType()), ("requested_at", TimestampType()), ("geo", StringType()), ("query", StringType()),
+    ("error", StringType()),
+    ("points", ArrayType(_struct(("date", StringType()), ("is_partial", BooleanType()), ("interest_value", IntegerType())))),
+)
+
 TABLE_SCHEMAS = {
     "bronze_trends": BRONZE,
     "interest_responses": INTEREST_RESPONSES,
     "related_responses": RELATED_RESPONSES,
+    "rising_followups": RISING_FOLLOWUPS,
     "region_breakdowns": REGION_BREAKDOWNS,
     "trend_snapshot_files": SNAPSHOT_FILES,
     "taxonomy_exports": TAXONOMY_EXPORTS,

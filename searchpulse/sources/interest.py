@@ -37,6 +37,34 @@ def interest_unpivot(wide: DataFrame, geo: str | None, id_columns: Iterable[str]
     )
 
 
+WIDE_TABLE = "columns array<string>, data array<array<string>>"
+
+
+def wide_tables_to_long(tables: DataFrame) -> DataFrame:
+    """Landed wide tables, each with keyword columns of its own -> (date, keyword, interest_value, geo) rows.
+
+    ``tables`` holds one table a row: its ``geo``, and ``body`` as JSON with the names in ``columns`` and the rows in
+    ``data``. The first column is the date; a last column ``isPartial`` is dropped. Tables with any columns are
+    combined in one plan. Names are data here, so dots, quotes, spaces and case stay as they are, and
+    NULL scores keep their rows."""
+    named = tables.select("geo", F.from_json("body", WIDE_TABLE).alias("t")).select(
+        "geo", F.slice("t.columns", 2, F.greatest(F.size("t.columns") - F.when(
+            F.element_at("t.columns", -1) == "isPartial", 2
+        ).otherwise(1), F.lit(0))).alias("keywords"), F.explode("t.data").alias("row"),
+    )
+    return named.select(
+        "geo", F.get("row", F.lit(0)).alias("date"), "row", F.posexplode("keywords").alias("at", "keyword")
+    ).select("date", "keyword", F.get("row", F.col("at") + 1).try_cast("int").alias("interest_value"), "geo")
+
+
+def with_categories(long: DataFrame, catalog: DataFrame, ingested_at) -> DataFrame:
+    """Each row once per distinct catalog category of its exact keyword (NULL when none), stamped ``ingested_at``."""
+    cats = keyword_categories(catalog).withColumnRenamed("keyword", "_kw")
+    return long.join(cats, long["keyword"] == cats["_kw"], "left").drop("_kw").withColumn(
+        "ingested_at", F.lit(ingested_at).cast("timestamp")
+    )
+
+
 def union_batches(frames: Sequence[DataFrame], schema: StructType | str | None = None,
                   spark=None) -> DataFrame:
     """Bag union of per-batch frames aligned by column name; a column missing
@@ -75,6 +103,14 @@ def interest_points(responses: DataFrame) -> DataFrame:
     )
 
 
+def followup_rows(followups: DataFrame) -> DataFrame:
+    """Responses fetched for single rising queries as bronze rows; the query is the keyword."""
+    return successful(followups).select(
+        F.col("query").alias("keyword"), "geo", F.lit(None).cast("string").alias("category"),
+        F.col("requested_at").alias("ingested_at"), F.explode("points").alias("p"),
+    ).select("keyword", "geo", "category", "ingested_at", "p.date", "p.interest_value", "p.is_partial")
+
+
 def restrict_keywords(df: DataFrame, keywords: DataFrame | Iterable[str] | None,
                       column: str = "keyword") -> DataFrame:
     """Keep rows whose ``column`` is one of ``keywords`` (exact match).

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchpulse.functions import region_from_path
+from searchpulse.functions import region_from_path, utc_date
 from searchpulse.schemas import PAYLOAD, SNAPSHOT_LIST
 
 _LIST_TYPE = SNAPSHOT_LIST.simpleString()
@@ -160,3 +160,31 @@ def latest_file(files: DataFrame) -> DataFrame:
         F.max_by("path", F.struct("modified_at", "path")).alias("path")
     )
     return files.join(newest, "path", "left_semi")
+
+
+def week_history(files: DataFrame, last_day: str | None = None) -> DataFrame:
+    """Searches of the newest file that holds any, per region and each of the seven days up to ``last_day``
+    (by default the latest day of all files), with ``day``.
+
+    A file's day is its UTC modification date. Only the week's bodies are parsed."""
+    day = utc_date("modified_at")
+    end = F.lit(last_day or files.agg(F.max(day)).first()[0]).cast("date")
+    week = files.filter((day <= end) & (day > F.date_sub(end, 7)))
+    parsed = parse_files(week).withColumn("day", day)
+    found = searches(parsed)
+    newest = found.groupBy("region", "day").agg(F.max(F.struct("modified_at", "path")).alias("newest"))
+    return found.join(newest.select("newest.path").distinct(), "path", "left_semi")
+
+
+def history_documents(history: DataFrame) -> DataFrame:
+    """One document per region in the list shape of the landed files: ``region`` and ``body``, an element per day.
+
+    A document holds a week of one region, so its size does not grow with the table."""
+    search = F.struct(*SEARCH_FIELDS)
+    days = history.groupBy("region", "day").agg(F.sort_array(F.collect_list(F.struct("position", search.alias("s")))).alias("found"))
+    element = F.struct(
+        F.col("day").cast("string").alias("date"), F.struct(F.transform("found", lambda x: x["s"]).alias("trending_searches")).alias("data")
+    )
+    return days.groupBy("region").agg(F.sort_array(F.collect_list(F.struct("day", element.alias("e")))).alias("days")).select(
+        "region", F.to_json(F.transform("days", lambda d: d["e"])).alias("body")
+    )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from searchpulse.operators import graph, series
+from searchpulse.operators import classifier, graph, series
 from searchpulse.operators.common import join_null_safe
 from searchpulse.plans import analysis_jobs, ingest_jobs, layer_jobs, trending_jobs
 from searchpulse.sources import breakdowns
@@ -115,6 +116,25 @@ def test_classifier_labels_come_from_training_set(spark, data_dir):
     assert len(terms) == len(set(terms))
 
 
+@pytest.mark.parametrize("telling", [True, False])
+def test_classifier_trusts_text_only_where_it_tells(spark, telling):
+    """Made-up searches of 18 topics: each query holds a word of its topic, or words that say nothing."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(3000):
+        topic = min(int(rng.expovariate(0.25)), 17)
+        words = [f"any{rng.randrange(300)}" for _ in range(3)]
+        if telling:
+            words[rng.randrange(3)] = f"topic{topic}word{rng.randrange(4)}"
+        rows.append((f"file{i // 50}", i % 50, f"T{topic}", " ".join(words)))
+    examples = spark.createDataFrame(rows, "path string, position int, label string, text string")
+    found = classifier.holdout_accuracy(examples).first()
+    if telling:
+        assert found.accuracy >= 0.9
+    else:
+        assert found.accuracy >= found.majority_accuracy - 0.03
+
+
 def test_series_labels_and_clusters_cover_every_series(spark, data_dir):
     root = _root(data_dir)
     monthly = analysis_jobs.monthly(spark, root)
@@ -122,15 +142,18 @@ def test_series_labels_and_clusters_cover_every_series(spark, data_dir):
     assert labels.count() == monthly.select("keyword", "geo").distinct().count()
     assert {r.label for r in labels.collect()} <= {"steady", "seasonal", "fad", "too niche"}
     clusters = analysis_jobs.series_shape_clusters(spark, root)
-    eligible = monthly.groupBy("keyword", "geo").count().filter("count >= 12").count()
-    assert clusters.count() == eligible
+    lengths = {(r.keyword, r.geo): r["count"] for r in monthly.groupBy("keyword", "geo").count().collect()}
+    rows = clusters.collect()
+    assert {(r.keyword, r.geo) for r in rows} == set(lengths) and len(rows) == len(lengths)
+    # A series shorter than a year has no yearly curve, so it stays without a cluster.
+    assert all((r.cluster is None) == (lengths[r.keyword, r.geo] < 12) for r in rows)
 
 
 def test_breakout_validation_one_verdict_per_breakout(spark, data_dir):
     root = _root(data_dir, "sf0.01")
     out = analysis_jobs.breakout_validation(spark, root)
     assert out.count() == ingest_jobs.breakout_queries(spark, root).count()
-    assert {r.verdict for r in out.collect()} <= {"confirmed", "spike", "flat", "no_series"}
+    assert {r.verdict for r in out.collect()} <= {"growth", "spike", "flat", "no_series"}
 
 
 @pytest.mark.parametrize("partitions", ["3", "11"])
