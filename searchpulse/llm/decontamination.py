@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchpulse.llm.learning import free_name
 from searchpulse.session import ensure_checkpoint_dir
 
 WINDOW_WORDS = 10
@@ -147,8 +148,9 @@ def drop_contaminated(
     item_id: str = "item_id", item_text: str = "text", size: int = WINDOW_WORDS,
 ) -> DataFrame:
     """``docs`` without the rows that hold a benchmark window; all columns stay as they are."""
-    keyed = docs.withColumn("_row", F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))))
-    rows = keyed.select(F.col("_row").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    own = free_name(docs, "_row")
+    keyed = docs.withColumn(own, F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))))
+    rows = keyed.select(F.col(own).alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     found, _ = phrase_matches(rows, benchmark, item_id, item_text, size)
-    hit = found.filter(F.size("hits") > 0).select(F.col("row").alias("_row")).distinct().checkpoint(eager=True)
-    return keyed.join(hit, "_row", "left_anti").drop("_row")
+    hit = found.filter(F.size("hits") > 0).select(F.col("row").alias(own)).distinct().checkpoint(eager=True)
+    return keyed.join(hit, own, "left_anti").drop(own)

@@ -187,5 +187,5 @@ def keep_identified(
 ) -> DataFrame:
     """``docs`` without the rows whose language is rejected; all columns stay as they are."""
     model = train(docs, id_col, text_col, lang_col)
-    marked = docs.withColumn("_p", identify(model, F.col(text_col)))
-    return marked.filter((F.col("_p.lang") != UNKNOWN) & (F.col("_p.score") >= model.reject_below)).drop("_p")
+    found = identify(model, F.col(text_col))
+    return docs.filter((found["lang"] != UNKNOWN) & (found["score"] >= model.reject_below))

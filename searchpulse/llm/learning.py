@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 Features = tuple[np.ndarray, np.ndarray]
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as make it differ from all columns of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def fold(id_col: Column | str, folds: int) -> Column:
     """A row's fold: CRC-32 of its id as text, modulo ``folds`` (a NULL id counts as empty text)."""
     text = F.coalesce(F.col(id_col).cast("string") if isinstance(id_col, str) else id_col, F.lit(""))

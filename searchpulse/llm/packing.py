@@ -31,7 +31,7 @@ ISLANDS = 3
 EPOCHS = 2
 POPULATION = 5
 GENERATIONS = 10
-CACHE_WORDS = 500_000
+CACHE_WORDS = 250_000
 # Lower-case letters of ASCII and Latin-1 in UTF-8, which normalisation leaves alone, and a stop.
 PLAIN_WORD = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([.,]?)")
 # Byte-level merges spell each byte as one character: its Latin-1 one, or a stand-in if that is not printable.
@@ -102,7 +102,7 @@ def token_pieces(
                     part = ids[at : at + 4 * length]
                     rows.append((key, piece, at // 4, len(part) // 4, part))
                     size += len(part)
-                if size > 1 << 24:
+                if size > 1 << 22:
                     yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
                     rows, size = [], 0
             yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])

@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchpulse.llm.learning import free_name
 from searchpulse.operators.graph import component_stars
 from searchpulse.session import ensure_checkpoint_dir
 
@@ -73,7 +74,8 @@ def simhash(text: Column, width: int = SHINGLE_WORDS) -> Column:
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash64(t, width) for t in texts], dtype="int64")
 
-    return hashed(text)
+    # Spark copies a deterministic function into the filters it derives, which would hash each text twice.
+    return hashed.asNondeterministic()(text)
 
 
 def _syndrome(words: np.ndarray) -> np.ndarray:
@@ -241,18 +243,20 @@ def drop_near_duplicates(
     Of repeated rows with that id and fingerprint one stays. A component whose ids are
     all NULL keeps one row. All columns are kept as they are."""
     found = near_duplicates(docs, id_col, text_col, width, max_bits)
+    keep_id, keep_fp = free_name(docs, "_keep_id"), free_name(docs, "_keep_fp")
     keep = found.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy(
-        F.col("component_id").alias("_keep_id")
-    ).agg(F.min("fingerprint").alias("_keep_fp"))
+        F.col("component_id").alias(keep_id)
+    ).agg(F.min("fingerprint").alias(keep_fp))
     nameless = found.filter(F.col("component_id").isNull()).select(
-        F.col("component_id").alias("_keep_id"), F.col("fingerprint").alias("_keep_fp")
+        F.col("component_id").alias(keep_id), F.col("fingerprint").alias(keep_fp)
     ).distinct()
-    keep = keep.filter(F.col("_keep_id").isNotNull()).unionByName(nameless)
-    marked = docs.withColumn("_fp", simhash(F.col(text_col), width))
+    keep = keep.filter(F.col(keep_id).isNotNull()).unionByName(nameless)
+    own = free_name(docs, "_fp")
+    marked = docs.withColumn(own, simhash(F.col(text_col), width))
     joined = marked.join(
-        keep, marked[id_col].eqNullSafe(keep["_keep_id"]) & (marked["_fp"] == keep["_keep_fp"]), "left_semi"
+        keep, marked[id_col].eqNullSafe(keep[keep_id]) & (marked[own] == keep[keep_fp]), "left_semi"
     )
-    return joined.dropDuplicates([id_col, "_fp"]).drop("_fp")
+    return joined.dropDuplicates([id_col, own]).drop(own)
 
 
 __all__ = [
