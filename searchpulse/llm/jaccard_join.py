@@ -12,8 +12,8 @@ The size that divides the two is the one with the least estimated cost. Every ca
 whole sets.
 
 Thousands of near-copies of one text would give millions of pairs that say nothing new. So sets are first
-compared with one hub of their lists; after that, only sets that are not yet in one component are compared with each other.
-This leaves the components exact.
+compared with one hub of their lists, the set that shares most with all others; after that, only sets that are not yet
+in one component are compared with each other. This leaves the components exact.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchpulse.operators.graph import component_stars
-from searchpulse.session import ensure_checkpoint_dir
+from searchpulse.session import ensure_checkpoint_dir, job_dir
 
 SHINGLE_WORDS = 5
 LIKENESS = 80
@@ -144,6 +144,23 @@ def _frequent(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     return values.view(np.uint64)[order], counts[order]
 
 
+def _keys(docs: DataFrame, width: int) -> DataFrame:
+    """Per row: ``id``, ``key`` and size ``n`` of its set. Hashing twice costs less than storing the sets of all rows."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, sizes = [], []
+            for text in batch.column("text"):
+                hashes = shingle_set(text.as_py(), width)
+                keys.append(_key(hashes))
+                sizes.append(len(hashes))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int32())], ["id", "key", "n"]
+            )
+
+    return docs.mapInArrow(keyed, f"id {docs.schema['id'].dataType.simpleString()}, key binary, n int")
+
+
 def _least_overlap(n: Column | int, likeness: int) -> Column:
     """Shingles that a set of ``n`` shares at least with any set it links to."""
     return F.ceil(n * likeness / F.lit(100.0)).cast("int")
@@ -210,16 +227,19 @@ def light_below(sets: DataFrame, likeness: int = LIKENESS) -> int:
 
 
 def _postings(sets: DataFrame, likeness: int) -> DataFrame:
-    """``entry`` (a shingle or a pair of shingles), ``set`` and ``n`` wherever several sets share the entry."""
+    """``entry`` (a shingle or a pair of shingles), ``set``, ``n`` and ``central`` wherever several sets share the entry.
+
+    ``central`` is the mean length of the set's lists: near-copies with few changes of their own have the highest."""
     bound = light_below(sets, likeness)
+    sets = sets.withColumn("central", (F.col("scan") / F.size("first")).cast("int"))
     scanned = sets.filter(F.col("n") >= bound * likeness // 100).select(
-        F.explode(F.slice("first", F.lit(1), F.greatest(F.size("first") - 1, F.lit(1)))).alias("entry"), "set", "n"
+        F.explode(F.slice("first", F.lit(1), F.greatest(F.size("first") - 1, F.lit(1)))).alias("entry"), "set", "n", "central"
     )
     every = lambda a, i: F.transform(F.slice("first", i + 2, F.size("first")), lambda b: F.xxhash64(
         F.least(a, b), F.greatest(a, b)
     ))
     pairs = sets.filter(F.col("n") < bound).select(
-        F.explode(F.flatten(F.transform("first", every))).alias("entry"), "set", "n"
+        F.explode(F.flatten(F.transform("first", every))).alias("entry"), "set", "n", "central"
     )
     filed = scanned.unionByName(pairs)
     return filed.withColumn("length", F.count(F.lit(1)).over(Window.partitionBy("entry"))).filter(F.col("length") > 1)
@@ -241,34 +261,41 @@ def _promising(likeness: int) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, likeness: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose whole sets are alike enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set").select(
-        "set", "text_hash", "n"
+    """The ``pairs`` (``a``, ``b``) whose whole sets are alike enough.
+
+    Texts travel to the pairs, not their hashes: they are shorter, and one hub's text repeated for many sets
+    compresses to little."""
+    spark = pairs.sparkSession
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(
+        sets.select("set", "text_hash"), "set"
     ).checkpoint(eager=True)
-    few, shingles = wanted.agg(F.count(F.lit(1)) * 32 <= BROADCAST_BYTES, F.coalesce(F.sum("n"), F.lit(0))).first()
+    few = wanted.count() * 32 <= BROADCAST_BYTES
+    folder = job_dir(spark, "jaccard-join")
+    docs.select(F.xxhash64("text").alias("text_hash"), "text").join(
+        F.broadcast(wanted) if few else wanted, "text_hash"
+    ).groupBy("set").agg(F.first("text").alias("text")).write.option("compression", "zstd").parquet(folder)
+    texts = spark.read.parquet(folder)
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(t.as_py(), width).view(np.int64) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("set"), pa.array(found, pa.list_(pa.int64()))], ["set", "s"])
+            linked = []
+            for s, t in zip(batch.column("s"), batch.column("t"), strict=True):
+                one, other = shingle_set(s.as_py(), width), shingle_set(t.as_py(), width)
+                both = len(np.intersect1d(one, other, assume_unique=True))
+                linked.append(both * 100 >= (len(one) + len(other) - both) * likeness)
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(
-        F.broadcast(wanted) if few else wanted, "text_hash"
-    ).select("set", "text")
-    whole = texts.mapInArrow(hashed, "set long, s array<long>").dropDuplicates(["set"]).checkpoint(eager=True)
-    if shingles * 8 <= BROADCAST_BYTES:
-        whole = F.broadcast(whole)
-    both = F.size(F.array_intersect("s", "t"))
-    return pairs.join(whole.withColumnRenamed("set", "a"), "a").join(
-        whole.select(F.col("set").alias("b"), F.col("s").alias("t")), "b"
-    ).filter(both * 100 >= (F.size("s") + F.size("t") - both) * likeness).select("a", "b")
+    return pairs.join(texts.select(F.col("set").alias("b"), F.col("text").alias("t")), "b").join(
+        texts.select(F.col("set").alias("a"), F.col("text").alias("s")), "a"
+    ).select("a", "b", "s", "t").mapInArrow(alike, "a long, b long")
 
 
 def _hub_pairs(postings: DataFrame, turn: int, likeness: int) -> DataFrame:
-    """Each set with the hubs that it shares most entries with. Every list has one hub a turn, and lists of the same sets
-    have one of a few, so that a set far from one hub can still link to the next."""
+    """Each set with the hubs that it shares most entries with. Every list has one hub a turn: first its most central set, then
+    any. Lists of the same sets have one of a few, so that a set far from one hub can still link to the next."""
+    chance = F.xxhash64("set", F.lit(turn), F.pmod("entry", F.lit(HUBS)))
     hubs = postings.groupBy("entry").agg(
-        F.min_by(F.struct("set", "n", "component"), F.xxhash64("set", F.lit(turn), F.pmod("entry", F.lit(HUBS)))).alias("hub")
+        F.max_by(F.struct("set", "n", "component"), F.struct(F.lit(0) if turn else F.col("central"), chance)).alias("hub")
     )
     met = postings.join(hubs, "entry").filter(F.col("component") != F.col("hub.component")).select(
         F.col("set").alias("a"), F.col("hub.set").alias("b"), "n", F.col("hub.n").alias("m")
@@ -340,8 +367,7 @@ def near_duplicate_classes(
     columns are read, so other columns may have any name."""
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = _sets(texts, width, likeness).checkpoint(eager=True)
-    sets = rows.filter(F.col("n") > 0).groupBy("key").agg(
+    sets = _sets(texts, width, likeness).filter(F.col("n") > 0).groupBy("key").agg(
         F.min("id").alias("id"), F.min("text_hash").alias("text_hash"), F.first("n").alias("n"),
         F.first("first").alias("first"), F.min("scan").alias("scan"),
     ).withColumn("set", F.monotonically_increasing_id()).checkpoint(eager=True)
@@ -351,7 +377,7 @@ def near_duplicate_classes(
     )
     least = placed.groupBy("component").agg(F.min("id").alias("least"))
     classes = placed.join(least, "component").select("key", "least")
-    return rows.select("id", "key", "n").join(classes, "key", "left").select(
+    return _keys(texts, width).join(classes, "key", "left").select(
         F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"),
         F.when(F.col("n") == 0, F.col("id")).otherwise(F.col("least")).alias("component_id"),
     )
