@@ -42,6 +42,8 @@ LIGHT_LIMIT = 64
 BROADCAST_BYTES = 32 << 20
 # Hubs that a group of near-copies is compared with in one turn.
 HUBS = 8
+# How often a turn with hubs moves the lists between executors, texts to verify included.
+TURN_COST = 8
 # Members of one inverted list compared in one block.
 BLOCK = 1024
 
@@ -336,8 +338,8 @@ def _components(sets: DataFrame, docs: DataFrame, width: int, likeness: int) ->
     postings = _postings(sets, likeness).withColumn("component", F.col("set")).checkpoint(eager=True)
     filed, links, stars, turn, useful = postings.count(), None, None, 0, True
     while left := _open_count(postings):
-        # Hubs for as long as they link many sets and comparing the rest pair by pair would cost more than the lists.
-        last = left <= filed or not useful
+        # Hubs for as long as they link many sets and comparing the rest pair by pair would cost more than another turn.
+        last = left <= filed * (TURN_COST if turn else 1) or not useful
         pairs = (_open_pairs(postings, likeness) if last else _hub_pairs(postings, turn, likeness)).checkpoint(eager=True)
         found = _verified(pairs, sets, docs, width, likeness).checkpoint(eager=True)
         useful = found.count() * 10 > pairs.count()
