@@ -7,6 +7,8 @@ is as large as the table. It is solved by conjugate gradients whose vectors and
 
 Observations made by exactly the same responses say the same about the factors, apart from a constant. They are merged into *cells* first,
 which leaves far fewer rows for the iterations.
+
+All joins shuffle both sides. Every table here grows with the responses, and a broadcast would collect one on the driver in each step.
 """
 
 from __future__ import annotations
@@ -40,7 +42,7 @@ def _cells(seen: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.avg("x").alias("mean"), F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("response_id").cast("decimal(38,0)")).cast("string").alias("members"),
     ).filter(F.col("n") > 1)
-    met = seen.join(weeks, ["place", "week"]).groupBy(*CELL, "response_id").agg(
+    met = seen.join(weeks.hint("merge"), ["place", "week"]).groupBy(*CELL, "response_id").agg(
         F.count(F.lit(1)).alias("times"), F.sum(F.col("mean") - F.col("x")).alias("pull"),
         F.sum(F.pow(F.col("mean") - F.col("x"), F.lit(2))).alias("misfit"),
     ).checkpoint(eager=True)
@@ -52,9 +54,9 @@ def _cells(seen: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _product(cells: DataFrame, vector: DataFrame) -> DataFrame:
     """The system's matrix times ``vector`` (``response_id``, ``v``), as ``product``: how far each response lies from the
     means of its cells."""
-    placed = cells.join(vector, "response_id")
+    placed = cells.join(vector.hint("merge"), "response_id")
     means = placed.groupBy(*CELL).agg((F.sum(F.col("times") * F.col("v")) / F.sum("times")).alias("mean"))
-    return placed.join(means, list(CELL)).groupBy("response_id").agg(
+    return placed.join(means.hint("merge"), list(CELL)).groupBy("response_id").agg(
         F.sum(F.col("times") * (F.col("v") - F.col("mean"))).alias("product")
     )
 
@@ -62,11 +64,11 @@ def _product(cells: DataFrame, vector: DataFrame) -> DataFrame:
 def solve(cells: DataFrame, pulls: DataFrame) -> DataFrame:
     """Logarithms ``x`` of the factors with the least misfit, up to a constant per component."""
     sizes = cells.groupBy(*CELL).agg(F.sum("times").alias("size"))
-    weights = cells.join(sizes, list(CELL)).groupBy("response_id").agg(
+    weights = cells.join(sizes.hint("merge"), list(CELL)).groupBy("response_id").agg(
         F.sum(F.col("times") * (1 - F.col("times") / F.col("size"))).alias("weight")
     )
     # A response that only ever meets itself has no weight and keeps its scale.
-    state = pulls.join(weights, "response_id").filter(F.col("weight") > 1e-9).select(
+    state = pulls.join(weights.hint("merge"), "response_id").filter(F.col("weight") > 1e-9).select(
         "response_id", "weight", F.lit(0.0).alias("x"), F.col("pull").alias("rest"), (F.col("pull") / F.col("weight")).alias("v"),
     ).checkpoint(eager=True)
     first = pulls.agg(F.coalesce(F.sum("misfit"), F.lit(0.0)).alias("misfit")).first()
@@ -74,7 +76,7 @@ def solve(cells: DataFrame, pulls: DataFrame) -> DataFrame:
     energy = state.agg(F.coalesce(F.sum(F.col("rest") * F.col("v")), F.lit(0.0))).first()[0]
     gains = []
     while energy > 1e-18 * (1 + count):
-        moved = state.join(_product(cells, state.select("response_id", "v")), "response_id").checkpoint(eager=True)
+        moved = state.join(_product(cells, state.select("response_id", "v")).hint("merge"), "response_id").checkpoint(eager=True)
         p, rest = F.col("product"), F.col("rest")
         sums = moved.agg(
             F.sum(F.col("v") * p).alias("along"), F.sum(rest * rest / F.col("weight")).alias("a"),
@@ -107,19 +109,19 @@ def comparable_factors(responses: DataFrame) -> DataFrame:
     seen = observations(responses).checkpoint(eager=True)
     cells, pulls = _cells(seen)
     hubs = cells.groupBy(*CELL).agg(F.min("response_id").alias("b"))
-    links = cells.join(hubs, list(CELL)).select(F.col("response_id").alias("a"), "b")
+    links = cells.join(hubs.hint("merge"), list(CELL)).select(F.col("response_id").alias("a"), "b")
     stars = component_stars(links).select(F.col("a").alias("response_id"), F.col("b").alias("least"))
     solved = solve(cells, pulls).checkpoint(eager=True)
-    placed = seen.select("response_id").distinct().join(stars, "response_id", "left").join(
-        solved, "response_id", "left"
+    placed = seen.select("response_id").distinct().join(stars.hint("merge"), "response_id", "left").join(
+        solved.hint("merge"), "response_id", "left"
     ).select("response_id", F.coalesce("least", "response_id").alias("component"), F.coalesce("x", F.lit(0.0)).alias("x"))
     base = placed.filter(F.col("response_id") == F.col("component")).select("component", F.col("x").alias("base"))
-    factors = placed.join(base, "component").select("response_id", "component", F.exp(F.col("x") - F.col("base")).alias("factor"))
-    return responses.select("response_id", "geo").join(factors, "response_id", "left")
+    factors = placed.join(base.hint("merge"), "component").select("response_id", "component", F.exp(F.col("x") - F.col("base")).alias("factor"))
+    return responses.select("response_id", "geo").join(factors.hint("merge"), "response_id", "left")
 
 
 def rescaled_interest(responses: DataFrame, factors: DataFrame) -> DataFrame:
     """The long series with ``comparable_value`` = score x factor, zero and NULL scores included."""
-    return interest_points(responses).join(factors.select("response_id", "component", "factor"), "response_id", "left").withColumn(
+    return interest_points(responses).join(factors.select("response_id", "component", "factor").hint("merge"), "response_id", "left").withColumn(
         "comparable_value", F.col("interest_value") * F.col("factor")
     )

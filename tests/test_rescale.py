@@ -96,3 +96,16 @@ def test_landed_responses_share_one_scale(spark, data_dir):
     seen = _seen(responses)
     factor = {r.response_id: r.factor for r in found.collect() if r.factor}
     assert _misfit(seen, factor) <= 1.02 * _least(seen) + 1e-6 * len(seen)
+
+
+def test_no_table_is_collected_for_a_join(spark):
+    responses = _responses(spark, [(i, "US", None, [("2024-01-07", {"a": 10 + i, "b": 20})]) for i in range(3)])
+    factors = rescale.comparable_factors(responses)
+    for found in (factors, rescale.rescaled_interest(responses, factors)):
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    cells = spark.createDataFrame([(1, "m", 1, 1), (1, "m", 2, 1)], "place long, members string, response_id long, times long")
+    product = rescale._product(cells, spark.createDataFrame([(1, 1.0), (2, 3.0)], "response_id long, v double"))
+    assert {r.response_id: r["product"] for r in product.collect()} == {1: -1.0, 2: 1.0}
+    assert "Broadcast" not in product._jdf.queryExecution().executedPlan().toString()
