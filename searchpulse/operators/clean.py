@@ -10,13 +10,14 @@ De-duplication keeps, per (date, keyword, geo), the row with the latest
 Bronze repeats every week in every load of its window, so it runs in two
 steps that both shrink the data before it moves:
 
-1. per (date, keyword, geo, category), the maximum of one exact DECIMAL sort
-   key packing (ingested_at, score[, is_partial]). A maximum of a fixed-width
-   value is a hash aggregate with map-side combine, so each map task sends
-   one row per key and category instead of one per load;
-2. among the few categories left per key, a ``row_number`` window picks the
-   winner (highest packed key, then lowest category) and the packed key is
-   decoded back into the columns.
+1. per (date, keyword, geo, category) as written, the maximum of one exact
+   sort key packing (ingested_at, score[, is_partial]). A maximum of a
+   fixed-width value is a hash aggregate with map-side combine, so each map task
+   sends one row per key and category instead of one per load. Dates and keywords
+   are normalised after it, on far fewer rows;
+2. among the few spellings and categories left per key, a ``row_number`` window
+   picks the winner (highest packed key, then lowest category) and the packed
+   key is decoded back into the columns.
 """
 
 from __future__ import annotations
@@ -41,21 +42,22 @@ SILVER_EXPECTATIONS = {
 NOTEBOOK_COLUMNS = ("date", "keyword", "interest_value", "geo", "category", "ingested_at")
 
 
+def _normal_keys() -> dict[str, Column]:
+    return {"date": parse_week_date("date"), "keyword": normalize_keyword("keyword")}
+
+
+def _with_int_scores(bronze: DataFrame) -> DataFrame:
+    if isinstance(bronze.schema["interest_value"].dataType, IntegerType):
+        return bronze
+    return bronze.withColumn("interest_value", to_int_score("interest_value"))
+
+
 def normalize_interest(bronze: DataFrame) -> DataFrame:
     """Parse ``date`` text to a date, make the score an int, normalise the keyword.
 
     ``geo`` and ``category`` are left as they are.
     """
-    score = F.col("interest_value")
-    if not isinstance(bronze.schema["interest_value"].dataType, IntegerType):
-        score = to_int_score(score)
-    return bronze.withColumns(
-        {
-            "date": parse_week_date("date"),
-            "interest_value": score,
-            "keyword": normalize_keyword("keyword"),
-        }
-    )
+    return _with_int_scores(bronze).withColumns(_normal_keys())
 
 
 def filter_valid(df: DataFrame) -> DataFrame:
@@ -93,25 +95,62 @@ _SCORE_SCALE = 10**11
 _PARTIAL_SCALE = 4
 _PACKED = "decimal(38,0)"
 
+# Most rows fit one long instead, which is much quicker to compare: times from 1970 to 2112 and scores below 512.
+_LONG_TIMES = 2**52
+_LONG_SCORES = 2**9
+
+
+def _partial_code() -> Column:
+    return F.when(~F.col("is_partial"), 2).when(F.col("is_partial"), 1).otherwise(0)
+
 
 def _pack(with_partial: bool):
     ts = F.unix_micros("ingested_at").cast(_PACKED)
     packed = ts * F.lit(_SCORE_SCALE).cast(_PACKED) + F.col("interest_value").cast(_PACKED)
     if with_partial:
-        code = F.when(~F.col("is_partial"), 2).when(F.col("is_partial"), 1).otherwise(0)
-        packed = packed * F.lit(_PARTIAL_SCALE).cast(_PACKED) + code.cast(_PACKED)
+        packed = packed * F.lit(_PARTIAL_SCALE).cast(_PACKED) + _partial_code().cast(_PACKED)
     return packed
 
 
-def dedupe_latest(rows: DataFrame, with_partial: bool = False) -> DataFrame:
-    """Silver de-duplication of normalised rows holding date, keyword, geo,
+def latest_packed(with_partial: bool = False, where: Column | None = None) -> Column:
+    """Aggregate: the highest packed sort key of a group's rows, or of those ``where`` holds."""
+    time, score = F.unix_micros("ingested_at"), F.col("interest_value")
+    where = F.lit(True) if where is None else where
+    short = time.between(0, _LONG_TIMES - 1) & (score < _LONG_SCORES)
+    bits = F.shiftleft(time, 11).bitwiseOR(F.shiftleft(score.cast("long"), 2))
+    if with_partial:
+        bits = bits.bitwiseOR(_partial_code().cast("long"))
+    bits = F.max(F.when(where & short, bits))
+    packed = F.shiftright(bits, 11).cast(_PACKED) * F.lit(_SCORE_SCALE).cast(_PACKED) + F.shiftright(bits, 2).bitwiseAND(
+        F.lit(_LONG_SCORES - 1)
+    ).cast(_PACKED)
+    if with_partial:
+        packed = packed * F.lit(_PARTIAL_SCALE).cast(_PACKED) + bits.bitwiseAND(F.lit(_PARTIAL_SCALE - 1)).cast(_PACKED)
+    return F.greatest(packed, F.max(F.when(where & ~short, _pack(with_partial))))
+
+
+def packed_score(key: Column) -> Column:
+    return (key % _SCORE_SCALE).cast("int")
+
+
+def packed_time(key: Column) -> Column:
+    return F.timestamp_micros(F.floor(key / _SCORE_SCALE).cast("long"))
+
+
+def dedupe_latest(rows: DataFrame, with_partial: bool = False, dated: bool = False) -> DataFrame:
+    """Normalise and de-duplicate rows holding date and keyword as written, geo,
     category, ingested_at, interest_value (and is_partial when
     ``with_partial``, which then breaks remaining ties: non-partial first).
+    ``dated`` drops those without a valid date or keyword.
 
     Scores must be non-negative integers below 10**11 and timestamps non-NULL
     (both hold after the silver row rules, which run first).
     """
-    best = rows.groupBy(*SILVER_KEYS, "category").agg(F.max(_pack(with_partial)).alias("_best"))
+    best = rows.groupBy(*SILVER_KEYS, "category").agg(latest_packed(with_partial).alias("_best")).withColumns(_normal_keys())
+    if dated:
+        # Tied to the aggregate, so that the texts are not parsed for every row before it.
+        known = F.col("date").isNotNull() & F.col("keyword").isNotNull()
+        best = best.withColumn("_best", F.when(known, F.col("_best"))).filter(F.col("_best").isNotNull())
     # is_partial only chooses among rows of one category; the category decides before it.
     rank = F.floor(F.col("_best") / _PARTIAL_SCALE) if with_partial else F.col("_best")
     w = Window.partitionBy(*SILVER_KEYS).orderBy(rank.desc(), F.col("category").asc_nulls_last())
@@ -122,14 +161,15 @@ def dedupe_latest(rows: DataFrame, with_partial: bool = False) -> DataFrame:
         code = (key % _PARTIAL_SCALE).cast("int")
         out["is_partial"] = F.when(code == 2, F.lit(False)).when(code == 1, F.lit(True))
         key = F.floor(key / _PARTIAL_SCALE)
-    out["interest_value"] = (key % _SCORE_SCALE).cast("int")
-    out["ingested_at"] = F.timestamp_micros(F.floor(key / _SCORE_SCALE).cast("long"))
+    out["interest_value"] = packed_score(key)
+    out["ingested_at"] = packed_time(key)
     return top.withColumns(out).drop("_best", "_rn")
 
 
 def clean_notebook(bronze: DataFrame) -> DataFrame:
     """Notebook silver without the audit column: the six silver data columns."""
-    return dedupe_latest(notebook_rows(bronze).select(*NOTEBOOK_COLUMNS)).select(*NOTEBOOK_COLUMNS)
+    scored = _with_int_scores(bronze).filter(F.col("interest_value") >= 0)
+    return dedupe_latest(scored.select(*NOTEBOOK_COLUMNS), dated=True).select(*NOTEBOOK_COLUMNS)
 
 
 def silver_notebook(bronze: DataFrame, cleaned_at) -> DataFrame:
@@ -162,10 +202,10 @@ def silver_declarative(bronze: DataFrame, cleaned_at) -> tuple[DataFrame, DataFr
     Every bronze column passes through (``is_partial`` included). Returns
     ``(silver, failures)`` where ``failures`` counts rows dropped per rule.
     """
-    normal = filter_positive(normalize_interest(bronze))
+    scored = filter_positive(_with_int_scores(bronze))
     # Rows tied on the silver ordering may still differ in is_partial; the
     # completed (non-partial) value wins so the choice is deterministic.
-    deduped = dedupe_latest(normal.select(*NOTEBOOK_COLUMNS, "is_partial"), with_partial=True)
+    deduped = dedupe_latest(scored.select(*NOTEBOOK_COLUMNS, "is_partial"), with_partial=True)
     stamped = deduped.select(*bronze.columns).withColumn("cleaned_at", _ts(cleaned_at))
     return apply_expectations(stamped)
 

@@ -107,3 +107,22 @@ def test_keyword_catalog_keeps_order_and_repeats(spark):
     flat = [tuple(r) for r in catalog_flatten(keyword_catalog(spark, config)).orderBy("ordinal").collect()]
     assert flat == [(1, "apparel", "denim"), (2, "footwear", "running shoes"),
                     (3, "footwear", "Boots "), (4, "footwear", "running shoes")]
+
+
+@pytest.mark.parametrize("with_partial", [False, True])
+def test_packed_order_holds_for_large_scores_and_far_times(spark, with_partial):
+    far = datetime(2150, 1, 1)
+    rows = [
+        ("a", 511, LOAD1, True), ("a", 512, LOAD1, False), ("b", 2_000_000_000, LOAD1, False), ("b", 3, LOAD2, None),
+        ("c", 7, far, False), ("c", 600, LOAD2, False), ("d", 5, LOAD1, True), ("d", 5, LOAD1, False), ("d", 4, LOAD1, True),
+    ]
+    bronze = spark.createDataFrame(
+        [("2024-01-07", k, v, "US", "x", t, p) for k, v, t, p in rows], "date string, keyword string, interest_value int, "
+        "geo string, category string, ingested_at timestamp, is_partial boolean",
+    )
+    found = clean.dedupe_latest(bronze, with_partial=with_partial).collect()
+    assert {r.keyword: (r.interest_value, r.ingested_at) for r in found} == {
+        "a": (512, LOAD1), "b": (3, LOAD2), "c": (7, far), "d": (5, LOAD1),
+    }
+    if with_partial:
+        assert {r.keyword: r.is_partial for r in found} == {"a": False, "b": None, "c": False, "d": False}

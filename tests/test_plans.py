@@ -31,3 +31,13 @@ def test_as_of_filter_is_pushed_to_the_scan(spark, data_dir):
 def test_scans_read_only_needed_columns(spark, data_dir):
     plan = _plan(layer_jobs.bronze_counts(spark, os.path.join(data_dir, "sf0.001")))
     assert "ReadSchema: struct<geo:string,category:string>" in plan
+
+
+def _before_shuffle(df) -> str:
+    """The part of the plan below the last exchange, which runs for every row read."""
+    return _plan(df).rpartition("Exchange ")[2]
+
+
+def test_cleaning_parses_dates_after_the_first_reduction(spark, data_dir):
+    below = _before_shuffle(layer_jobs.notebook_silver(spark, os.path.join(data_dir, "sf0.001")))
+    assert "HashAggregate" in below and "RLIKE" not in below and "lower(" not in below
