@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchpulse.functions import utc_date
-from searchpulse.operators.clean import clean_notebook, notebook_rows
+from searchpulse.operators.clean import clean_notebook, latest_packed, notebook_rows, packed_score, packed_time
 
 
 def quality_report(bronze: DataFrame) -> DataFrame:
@@ -120,23 +120,22 @@ def partial_week_revisions(bronze: DataFrame) -> DataFrame:
 
     The final value of a partial observation is the score of the latest
     non-partial row for the same key, provided that row was ingested after
-    the partial one. Bronze is read once and reduced to one row per key and load.
+    the partial one. Bronze is read once. Partial rows are reduced to one per key and load, and all
+    complete rows of a key to the latest, before anything moves.
     """
     partial = F.coalesce(F.col("is_partial"), F.lit(False))
-    loads = notebook_rows(bronze).groupBy("date", "keyword", "geo", "ingested_at").agg(
+    loads = notebook_rows(bronze).groupBy(
+        "date", "keyword", "geo", F.when(partial, F.col("ingested_at")).alias("partial_ingested_at")
+    ).agg(
         F.max(F.when(partial, F.col("interest_value"))).alias("partial_value"),
-        F.max(F.when(~partial, F.col("interest_value"))).alias("complete_value"),
+        latest_packed(where=~partial).alias("complete"),
     )
-    complete = F.when(
-        F.col("complete_value").isNotNull(), F.struct("ingested_at", F.col("complete_value").alias("value"))
-    )
-    final = F.max(complete).over(Window.partitionBy("date", "keyword", "geo"))
+    final = F.max("complete").over(Window.partitionBy("date", "keyword", "geo"))
     return loads.withColumn("final", final).filter(
-        F.col("partial_value").isNotNull() & (F.col("final.ingested_at") > F.col("ingested_at"))
-    ).select(
-        "date", "keyword", "geo", F.col("ingested_at").alias("partial_ingested_at"), "partial_value",
-        F.col("final.value").alias("final_value"),
-        (F.col("final.value") - F.col("partial_value")).alias("change"),
+        F.col("partial_ingested_at").isNotNull() & (packed_time(F.col("final")) > F.col("partial_ingested_at"))
+    ).withColumn("final_value", packed_score(F.col("final"))).select(
+        "date", "keyword", "geo", "partial_ingested_at", "partial_value", "final_value",
+        (F.col("final_value") - F.col("partial_value")).alias("change"),
     )
 
 

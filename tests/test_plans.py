@@ -41,3 +41,9 @@ def _before_shuffle(df) -> str:
 def test_cleaning_parses_dates_after_the_first_reduction(spark, data_dir):
     below = _before_shuffle(layer_jobs.notebook_silver(spark, os.path.join(data_dir, "sf0.001")))
     assert "HashAggregate" in below and "RLIKE" not in below and "lower(" not in below
+
+
+def test_complete_weeks_are_reduced_whatever_their_load(spark, data_dir):
+    below = _before_shuffle(layer_jobs.partial_week_revisions(spark, os.path.join(data_dir, "sf0.001")))
+    keys = below.split("HashAggregate(keys=[", 1)[1].split("]", 1)[0]
+    assert "ingested_at" not in keys
