@@ -85,12 +85,12 @@ def revision_report(bronze: DataFrame) -> DataFrame:
 
     The distinct counts are sizes of per-observation sets: one week's loads
     and one week's scores, bounded by the number of runs whose window covers
-    the week, however large the table. Sets merge across map tasks, so unlike
-    two distinct aggregates this needs no row expansion before the shuffle,
-    and a hot keyword costs one small set per task.
+    the week, however large the table. Nearly every load of a week differs, so building sets before
+    the shuffle would save nothing and need a sort. Instead the rows move once, a year of a series
+    together, which compresses well.
     """
-    rows = notebook_rows(bronze)
-    return rows.groupBy("date", "keyword", "geo").agg(
+    rows = notebook_rows(bronze).select("date", "keyword", "geo", "ingested_at", "interest_value", F.year("date").alias("_year"))
+    return rows.repartition("keyword", "geo", "_year").groupBy("date", "keyword", "geo", "_year").agg(
         F.size(F.collect_set("ingested_at")).cast("long").alias("loads"),
         F.size(F.collect_set("interest_value")).cast("long").alias("distinct_values"),
         F.min("interest_value").alias("min_value"),
@@ -98,7 +98,7 @@ def revision_report(bronze: DataFrame) -> DataFrame:
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
         F.max_by("interest_value", F.struct("ingested_at", "interest_value")).alias("latest_value"),
-    )
+    ).drop("_year")
 
 
 def late_arrival_report(bronze: DataFrame, lag_days: int = 400) -> DataFrame:

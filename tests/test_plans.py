@@ -43,6 +43,11 @@ def test_cleaning_parses_dates_after_the_first_reduction(spark, data_dir):
     assert "HashAggregate" in below and "RLIKE" not in below and "lower(" not in below
 
 
+def test_revisions_move_once_and_are_not_sorted_before(spark, data_dir):
+    job = layer_jobs.revision_report(spark, os.path.join(data_dir, "sf0.001"))
+    assert _plan(job).count("Exchange ") == 1 and "Aggregate" not in _before_shuffle(job)
+
+
 def test_complete_weeks_are_reduced_whatever_their_load(spark, data_dir):
     below = _before_shuffle(layer_jobs.partial_week_revisions(spark, os.path.join(data_dir, "sf0.001")))
     keys = below.split("HashAggregate(keys=[", 1)[1].split("]", 1)[0]
