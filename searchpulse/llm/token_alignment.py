@@ -1,9 +1,8 @@
 """Alignment of two tokenizers: which tokens of one cover the same bytes as which tokens of the other.
 
 One tokenizer is a byte-level BPE, the other a SentencePiece model; both mark a word's first token with the space
-before it. No token of either reaches across the start of a white-space run. So each such start is an anchor: once the
-tokens on both sides are shown to spell the same bytes up to it, it splits the document into windows that align
-on their own. The same windows come up all the time, so their alignments are kept, by the ids in them.
+before it. Each encodes every whole text. The bytes at which tokens of both end split a text into groups, and many
+texts are aligned at once, as their tokens stand one after the other.
 
 The pairs of linked tokens are counted over all documents in Spark, and every document then learns how usual its links are.
 """
@@ -12,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -23,17 +21,14 @@ from pyspark.sql import functions as F
 
 from searchpulse.session import ensure_checkpoint_dir, job_dir
 
-# Characters of the windows that a worker remembers, and windows of one text handled at once.
-KEPT_CHARACTERS = 1 << 22
+# Tokens of a text that are aligned at once: longer texts are cut into windows where tokens of both sides end.
 WINDOWS = 100_000
-LEARNT_TOGETHER = 20_000
+# Tokens of several texts aligned at once.
+TOGETHER = 20_000
 # Token pairs counted at once.
 PAIRS = 1 << 22
 # Pairs whose counts are sent to the workers at once; more take another pass.
 KNOWN_PAIRS = 1 << 22
-WINDOW = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-# White space for which the two tokenizers have rules of their own, so such texts are one window.
-OTHER_SPACE = re.compile(r"[^\S \n]")
 # How the byte-level tokenizer parts a text before it merges.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACE_MARK = "▁"
@@ -60,14 +55,19 @@ def align(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray,
     """Groups between shared ends, and links between tokens whose bytes overlap, of each window.
 
     ``cuts`` are the bytes at which the windows end, where tokens of both sides end too."""
-    ends = np.sort(np.concatenate([a_ends, b_ends]))
-    shared = ends[1:][ends[1:] == ends[:-1]]
-    ends = ends[np.concatenate([[True], ends[1:] != ends[:-1]])]
-    links = (a[np.searchsorted(a_ends, ends)] << 16 | b[np.searchsorted(b_ends, ends)]).astype("<u4")
+    at_a, at_b = np.zeros(cuts[-1] + 1, bool), np.zeros(cuts[-1] + 1, bool)
+    at_a[a_ends], at_b[b_ends] = True, True
+    ends = np.flatnonzero(at_a | at_b)
+    at_a, at_b = at_a[ends], at_b[ends]
+    both = at_a & at_b
+    shared = ends[both]
+    # The token of either side, and the group, that each end lies in.
+    in_a, in_b, in_group = (np.cumsum(at) - at for at in (at_a, at_b, both))
+    links = (a[in_a] << 16 | b[in_b]).astype("<u4")
     # A group's tokens of the one side stand before those of the other, each with the sign that follows it.
-    a_after, b_after = np.searchsorted(a_ends, shared) + 1, np.searchsorted(b_ends, shared) + 1
-    a_at = np.arange(len(a)) + np.concatenate([[0], b_after])[np.searchsorted(shared, a_ends)]
-    b_at = np.arange(len(b)) + a_after[np.searchsorted(shared, b_ends)]
+    a_after, b_after = in_a[both] + 1, in_b[both] + 1
+    a_at = np.arange(len(a)) + np.concatenate([[0], b_after])[in_group[at_a]]
+    b_at = np.arange(len(b)) + a_after[in_group[at_b]]
     order, signs = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
     order[a_at], order[b_at] = a, b
     signs[a_at[a_after - 1]], signs[b_at[b_after - 1]] = ord("|"), ord(";")
@@ -94,9 +94,7 @@ def byte_letters() -> dict[str, int]:
 
 
 class Aligner:
-    """Both tokenizers, and the alignments of the windows seen so far.
-
-    These are kept by the windows' text: its ids spell it, and it is quicker to look up."""
+    """Both tokenizers, and the bytes of their tokens."""
 
     def __init__(self, byte_bpe: str, pieces: str) -> None:
         import sentencepiece
@@ -120,58 +118,31 @@ class Aligner:
         self.a_sizes, self.b_sizes = (
             np.array([len(of.get(i, b"")) for i in range(1 << 16)]) for of in (self.a_bytes, self.b_bytes)
         )
-        self.windows: dict[str, Aligned | None] = {}
-        self.characters = 0
-
-    def _learn(self, windows: list[str]) -> None:
-        """Align new windows, tokenised as one text. None marks one that the tokenizers don't spell alike."""
-        text = "".join(windows)
-        raw = text.encode()
-        # The second tokenizer puts a space before its text; behind a line break it merges with nothing.
-        a, b = self.a.encode_ordinary(text), self.b.encode("\n" + text)[2:]
-        same = b"".join(map(self.a_bytes.__getitem__, a)) == raw == b"".join(map(self.b_bytes.__getitem__, b))
-        if same:
-            a, b = np.array(a), np.array(b)
-            cuts = np.cumsum([len(w) for w in windows] if text.isascii() else [len(w.encode()) for w in windows])
-            found = align(a, b, np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]), cuts)
-            self.windows.update(zip(windows, found, strict=True))
-            self.characters += len(text)
-        elif len(windows) == 1:
-            self.windows[text] = None
-            self.characters += len(text)
-        else:
-            half = len(windows) // 2
-            self._learn(windows[:half])
-            self._learn(windows[half:])
-
-    def _know(self, windows: set[str]) -> None:
-        """Learn those of the windows that are new."""
-        new = windows.difference(self.windows)
-        # White space at the end of a text would run into the next window.
-        blank = {w for w in new if w.isspace()}
-        for some in [[w] for w in blank] + [list(new - blank)] * (len(new) > len(blank)):
-            self._learn(some)
-
-    def _total(self, cut: list[str]) -> Total:
-        digest, links, totals = hashlib.sha256(), [], [0, 0, 0]
-        for at in range(0, len(cut), WINDOWS):
-            some = cut[at : at + WINDOWS]
-            if len(cut) > WINDOWS:
-                self._forget()
-                self._know(set(some))
-            found = list(map(self.windows.__getitem__, some))
-            if None in found:
-                return 0, 0, 0, "", b""
-            groups, linked, *numbers = zip(*found, strict=True)
-            digest.update(b";" * (at > 0) + b";".join(groups))
-            links.append(b"".join(linked))
-            totals = [total + sum(n) for total, n in zip(totals, numbers, strict=True)]
-        return *totals, digest.hexdigest() if cut else "", b"".join(links)
-
-    def _forget(self) -> None:
-        if self.characters > KEPT_CHARACTERS:
-            self.windows.clear()
-            self.characters = 0
+
+    def _windows(self, text: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The tokens of both for a whole text, cut into windows. There are none if it is empty or they don't spell it alike."""
+        if not text:
+            return []
+        a, b, raw = self.a.encode_ordinary(f" {text}"), self.b.encode(text), f" {text}".encode()
+        a = np.fromiter(a, np.int64, len(a))
+        # The byte-level tokenizer can leave bytes out but not change them, so their number tells.
+        if self.a_sizes[a].sum() != len(raw) or b"".join(map(self.b_bytes.__getitem__, b)) != raw:
+            return []
+        b = np.fromiter(b, np.int64, len(b))
+        if len(a) <= WINDOWS:
+            return [(a, b)]
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        to_a = np.searchsorted(a_ends, shared) + 1
+        last = np.flatnonzero(np.diff(to_a // WINDOWS, append=-1))[:-1]
+        return list(zip(np.split(a, to_a[last]), np.split(b, np.searchsorted(b_ends, shared[last]) + 1), strict=True))
+
+    def _aligned(self, windows: list[tuple[np.ndarray, np.ndarray]]) -> list[Aligned]:
+        if not windows:
+            return []
+        a, b = map(np.concatenate, zip(*windows, strict=True))
+        a_ends = np.cumsum(self.a_sizes[a])
+        return align(a, b, a_ends, np.cumsum(self.b_sizes[b]), a_ends[np.cumsum([len(w[0]) for w in windows]) - 1])
 
     def texts(self, texts: Iterable[str | None]) -> Iterator[Total]:
         """Tokens of both, groups, digest of the groups, and links of each whole text.
@@ -179,20 +150,27 @@ class Aligner:
         A text without tokens, or which the tokenizers don't spell alike, has zeros and no digest."""
         held, size = [], 0
         for text in texts:
-            text = f" {text}" if text else ""
-            held.append([text] if text and OTHER_SPACE.search(text) else WINDOW.findall(text))
-            size += len(held[-1])
-            if size > LEARNT_TOGETHER:
+            held.append(self._windows(text))
+            size += sum(len(a) for a, _ in held[-1])
+            if size > TOGETHER:
                 yield from self._held(held)
                 held, size = [], 0
         yield from self._held(held)
 
-    def _held(self, held: list[list[str]]) -> Iterator[Total]:
-        self._forget()
-        self._know(set().union(*(cut for cut in held if len(cut) <= WINDOWS)))
-        # Long texts may make the others' windows forgotten, so they come last but are returned in place.
-        found = {i: self._total(held[i]) for i in sorted(range(len(held)), key=lambda i: len(held[i]) > WINDOWS)}
-        yield from (found[i] for i in range(len(held)))
+    def _held(self, held: list[list[tuple[np.ndarray, np.ndarray]]]) -> Iterator[Total]:
+        whole = iter(self._aligned([windows[0] for windows in held if len(windows) == 1]))
+        for windows in held:
+            yield _total([next(whole)] if len(windows) == 1 else (self._aligned([w])[0] for w in windows))
+
+
+def _total(found: Iterable[Aligned]) -> Total:
+    """One text's numbers, digest and links from those of its windows."""
+    digest, links, totals = hashlib.sha256(), [], [0, 0, 0]
+    for groups, linked, *numbers in found:
+        digest.update(b";" + groups if links else groups)
+        links.append(linked)
+        totals = [total + n for total, n in zip(totals, numbers, strict=True)]
+    return *totals, digest.hexdigest() if links else "", b"".join(links)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:

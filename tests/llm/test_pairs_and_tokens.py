@@ -186,3 +186,17 @@ def test_token_alignment_equals_brute_force(spark, monkeypatch, tokenizers, wind
          hashlib.sha256(";".join(g).encode()).hexdigest() if g else "") for i, (g, k) in enumerate(want)
     )
     assert token_alignment.align_documents(docs.limit(0), folder).count() == 0
+
+
+def test_every_text_is_encoded_whole_by_both_tokenizers(tokenizers):
+    aligner = token_alignment.Aligner(f"{tokenizers[0]}/byte_bpe_50k.json", f"{tokenizers[0]}/piece_bpe_32k.model")
+    seen = {"a": [], "b": []}
+
+    class Noted:
+        def __init__(self, side, encode):
+            self.encode = self.encode_ordinary = lambda text: seen[side].append(text) or encode(text)
+
+    aligner.a, aligner.b = Noted("a", aligner.a.encode_ordinary), Noted("b", aligner.b.encode)
+    texts = ["some words and more", "some words and more", "more words"]
+    assert len(list(aligner.texts(texts))) == 3
+    assert seen == {"a": [f" {t}" for t in texts], "b": texts}
