@@ -7,6 +7,7 @@ from searchpulse.functions.columns import (
     normalize_keyword,
     normalize_query,
     parse_week_date,
+    plain_week_date,
     region_from_path,
     round2,
     to_int_score,
@@ -28,6 +29,7 @@ __all__ = [
     "normalize_keyword",
     "normalize_query",
     "parse_week_date",
+    "plain_week_date",
     "region_from_path",
     "round2",
     "to_int_score",

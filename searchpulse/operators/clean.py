@@ -10,14 +10,14 @@ De-duplication keeps, per (date, keyword, geo), the row with the latest
 Bronze repeats every week in every load of its window, so it runs in two
 steps that both shrink the data before it moves:
 
-1. per (date, keyword, geo, category) as written, the maximum of one exact
-   sort key packing (ingested_at, score[, is_partial]). A maximum of a
-   fixed-width value is a hash aggregate with map-side combine, so each map task
-   sends one row per key and category instead of one per load. Dates and keywords
-   are normalised after it, on far fewer rows;
-2. among the few spellings and categories left per key, a ``row_number`` window
-   picks the winner (highest packed key, then lowest category) and the packed
-   key is decoded back into the columns.
+1. per keyword as written, geo, category and span of 16 weeks, one column a week
+   with the maximum of one exact sort key packing (ingested_at, score[, is_partial]).
+   Maxima of fixed width are a hash aggregate with map-side combine, so each map task holds and
+   sends one row per span instead of one per week or load. Keywords and unusual
+   date texts are normalised after it, on far fewer rows;
+2. the spans are dealt by series and spread into weeks. Among the few spellings and categories
+   left per key, a ``row_number`` window picks the winner (latest load, highest score, then lowest
+   category).
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from searchpulse.functions import normalize_keyword, parse_week_date, to_int_score
+from searchpulse.functions import normalize_keyword, parse_week_date, plain_week_date, to_int_score
 
 SILVER_KEYS = ("date", "keyword", "geo")
 
@@ -99,6 +99,9 @@ _PACKED = "decimal(38,0)"
 _LONG_TIMES = 2**52
 _LONG_SCORES = 2**9
 
+# So many weeks of a series make one row of the first step.
+_WEEKS = 16
+
 
 def _partial_code() -> Column:
     return F.when(~F.col("is_partial"), 2).when(F.col("is_partial"), 1).otherwise(0)
@@ -112,15 +115,18 @@ def _pack(with_partial: bool):
     return packed
 
 
+def _bits(with_partial: bool) -> Column:
+    """The sort key of a row that fits one long."""
+    bits = F.shiftleft(F.unix_micros("ingested_at"), 11).bitwiseOR(F.shiftleft(F.col("interest_value").cast("long"), 2))
+    return bits.bitwiseOR(_partial_code().cast("long")) if with_partial else bits
+
+
 def latest_packed(with_partial: bool = False, where: Column | None = None) -> Column:
     """Aggregate: the highest packed sort key of a group's rows, or of those ``where`` holds."""
     time, score = F.unix_micros("ingested_at"), F.col("interest_value")
     where = F.lit(True) if where is None else where
     short = time.between(0, _LONG_TIMES - 1) & (score < _LONG_SCORES)
-    bits = F.shiftleft(time, 11).bitwiseOR(F.shiftleft(score.cast("long"), 2))
-    if with_partial:
-        bits = bits.bitwiseOR(_partial_code().cast("long"))
-    bits = F.max(F.when(where & short, bits))
+    bits = F.max(F.when(where & short, _bits(with_partial)))
     packed = F.shiftright(bits, 11).cast(_PACKED) * F.lit(_SCORE_SCALE).cast(_PACKED) + F.shiftright(bits, 2).bitwiseAND(
         F.lit(_LONG_SCORES - 1)
     ).cast(_PACKED)
@@ -143,27 +149,47 @@ def dedupe_latest(rows: DataFrame, with_partial: bool = False, dated: bool = Fal
     ``with_partial``, which then breaks remaining ties: non-partial first).
     ``dated`` drops those without a valid date or keyword.
 
-    Scores must be non-negative integers below 10**11 and timestamps non-NULL
-    (both hold after the silver row rules, which run first).
+    Scores must be non-negative integers (this holds after the silver row rules, which run first).
     """
-    best = rows.groupBy(*SILVER_KEYS, "category").agg(latest_packed(with_partial).alias("_best")).withColumns(_normal_keys())
+    week = F.coalesce(F.expr(f"pmod(unix_date(_day), {7 * _WEEKS}) div 7").cast("int"), F.lit(0))
+    time, score = F.unix_micros("ingested_at"), F.col("interest_value")
+    code = _partial_code() if with_partial else F.lit(0)
+    short = F.coalesce(time.between(0, _LONG_TIMES - 1) & (score < _LONG_SCORES), F.lit(False))
+    keyed = rows.withColumn("_day", plain_week_date("date")).withColumns(
+        {"_week": week, "_bits": F.when(short, _bits(with_partial)).otherwise(-1)}
+    )
+    # A key too long for one column is part of the group instead.
+    spans = keyed.groupBy(
+        "keyword", "geo", "category", F.date_sub("_day", F.col("_week") * 7).alias("_from"),
+        F.when(F.col("_day").isNull(), F.col("date")).alias("_text"),
+        F.when(~short, F.struct(time.alias("time"), score.alias("score"), code.alias("code"))).alias("_long"),
+    ).agg(*[F.max(F.when(F.col("_week") == i, F.col("_bits"))).alias(f"_{i}") for i in range(_WEEKS)])
+
+    # A series stays together from here on, which also serves the windows and monthly groups built on silver.
+    weeks = spans.withColumn("keyword", normalize_keyword("keyword")).repartition("keyword", "geo").select(
+        "keyword", "geo", "category", "_from", "_text", "_long",
+        F.posexplode(F.array(*[f"_{i}" for i in range(_WEEKS)])).alias("_week", "_bits")
+    ).filter(F.col("_bits").isNotNull())
+    part = lambda packed, name: F.when(F.col("_bits") >= 0, packed).otherwise(F.col(f"_long.{name}"))
+    best = weeks.select(
+        F.coalesce(F.date_add("_from", F.col("_week") * 7), parse_week_date("_text")).alias("date"), "keyword", "geo", "category",
+        part(F.shiftright("_bits", 11), "time").alias("_time"),
+        part(F.shiftright("_bits", 2).bitwiseAND(F.lit(_LONG_SCORES - 1)).cast("int"), "score").alias("interest_value"),
+        part(F.col("_bits").bitwiseAND(F.lit(_PARTIAL_SCALE - 1)).cast("int"), "code").alias("_code"),
+    )
     if dated:
-        # Tied to the aggregate, so that the texts are not parsed for every row before it.
-        known = F.col("date").isNotNull() & F.col("keyword").isNotNull()
-        best = best.withColumn("_best", F.when(known, F.col("_best"))).filter(F.col("_best").isNotNull())
+        # One test of both: alone, the keyword's would run for every row read.
+        best = best.filter(F.when(F.col("keyword").isNotNull(), F.col("date")).isNotNull())
     # is_partial only chooses among rows of one category; the category decides before it.
-    rank = F.floor(F.col("_best") / _PARTIAL_SCALE) if with_partial else F.col("_best")
-    w = Window.partitionBy(*SILVER_KEYS).orderBy(rank.desc(), F.col("category").asc_nulls_last())
-    top = best.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-    key = F.col("_best")
-    out = {}
+    w = Window.partitionBy(*SILVER_KEYS).orderBy(
+        F.col("_time").desc_nulls_last(), F.col("interest_value").desc(), F.col("category").asc_nulls_last(), F.col("_code").desc()
+    )
+    out = best.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).withColumn(
+        "ingested_at", F.timestamp_micros("_time")
+    )
     if with_partial:
-        code = (key % _PARTIAL_SCALE).cast("int")
-        out["is_partial"] = F.when(code == 2, F.lit(False)).when(code == 1, F.lit(True))
-        key = F.floor(key / _PARTIAL_SCALE)
-    out["interest_value"] = packed_score(key)
-    out["ingested_at"] = packed_time(key)
-    return top.withColumns(out).drop("_best", "_rn")
+        out = out.withColumn("is_partial", F.when(F.col("_code") == 2, F.lit(False)).when(F.col("_code") == 1, F.lit(True)))
+    return out.drop("_time", "_code", "_rn")
 
 
 def clean_notebook(bronze: DataFrame) -> DataFrame:

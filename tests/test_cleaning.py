@@ -126,3 +126,21 @@ def test_packed_order_holds_for_large_scores_and_far_times(spark, with_partial):
     }
     if with_partial:
         assert {r.keyword: r.is_partial for r in found} == {"a": False, "b": None, "c": False, "d": False}
+
+
+def test_unusual_dates_meet_plain_ones(spark):
+    # Made-up date texts: the same week in three forms, and texts that a plain cast would take.
+    texts = ["2024-01-07", "2024-01-07 00:00:00", "2024-01-07 12:30", "2024-1-07 ", " 2024-1-07", "2024-1-7 7", "02024-1-07",
+             "2024-13-01", "1969-12-28", None]
+    bronze = spark.createDataFrame(
+        [(d, " K" if i % 2 else "k", i, "US", "x", LOAD1, None) for i, d in enumerate(texts)], BRONZE)
+    found = sorted((str(r.date), r.keyword, r.interest_value) for r in clean.clean_notebook(bronze).collect())
+    assert found == [("1969-12-28", "k", 8), ("2024-01-07", "k", 2)]
+
+
+def test_quality_report_tells_date_texts_apart(spark):
+    # Made-up rows: one repeat, and texts of one day that differ.
+    texts = ["2024-01-07", "2024-01-07", "2024-01-07 00:00:00", "2024-01-14", "2019-01-06", "2024-1-07 ", None, None]
+    bronze = spark.createDataFrame([(d, "k", 1, None, "x", LOAD1, None) for d in texts], BRONZE)
+    report = quality.quality_report(bronze).first()
+    assert (report.total_rows, report.null_date, report.duplicates) == (8, 2, 2)

@@ -52,3 +52,15 @@ def test_complete_weeks_are_reduced_whatever_their_load(spark, data_dir):
     below = _before_shuffle(layer_jobs.partial_week_revisions(spark, os.path.join(data_dir, "sf0.001")))
     keys = below.split("HashAggregate(keys=[", 1)[1].split("]", 1)[0]
     assert "ingested_at" not in keys
+
+
+@pytest.mark.parametrize("job", [layer_jobs.notebook_silver])
+def test_weeks_of_a_series_move_in_one_row(spark, data_dir, job):
+    below = _before_shuffle(job(spark, os.path.join(data_dir, "sf0.001")))
+    keys = below.split("HashAggregate(keys=[", 1)[1].split("]", 1)[0]
+    assert "date#" not in keys
+
+
+def test_monthly_growth_keeps_series_where_cleaning_put_them(spark, data_dir):
+    plan = _plan(layer_jobs.gold_notebook_rows(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("Exchange ") == 2
