@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchpulse.functions import utc_date
+from searchpulse.functions import parse_week_date, plain_week_date, utc_date
 from searchpulse.operators.clean import clean_notebook, latest_packed, notebook_rows, packed_score, packed_time
 
+# Weeks that one long marks.
+_WEEK_BITS = 63
+
 
 def quality_report(bronze: DataFrame) -> DataFrame:
     """One row of counts over raw bronze values, before any cast or trim.
@@ -21,23 +24,30 @@ def quality_report(bronze: DataFrame) -> DataFrame:
     ``duplicates`` is total rows minus distinct (date, keyword, geo) triples
     (NULL a value); ``expected_silver_rows`` subtracts every count from the
     total even though they overlap, so it may be negative. The first
-    aggregate groups by the triple (partial counts per map task); the second
-    folds one row per triple into the report.
+    aggregate holds the plain dates of a keyword and geo as one bit a week, so few rows
+    move; any other date text is a group of its own. The second folds the groups into the report.
     """
-    per_key = bronze.groupBy("date", "keyword", "geo").agg(
+    days = F.unix_date(F.when(F.octet_length("date") == 10, plain_week_date("date")))
+    per_series = bronze.withColumn("_days", days).withColumn(
+        "_week", F.expr(f"pmod(_days, {7 * _WEEK_BITS}) div 7").cast("int")
+    ).groupBy(
+        "keyword", "geo", F.when(F.col("_days").isNull(), F.col("date")).alias("text"),
+        (F.col("_days") - F.col("_week") * 7).alias("start"),
+    ).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("keyword").isNull()).alias("nk"),
         F.count_if(F.col("date").isNull()).alias("nd"),
         F.count_if(F.col("interest_value").isNull()).alias("ni"),
         F.count_if(F.col("interest_value") < 0).alias("neg"),
+        F.bit_or(F.expr("shiftleft(1L, _week)")).alias("weeks"),
     )
-    totals = per_key.agg(
+    totals = per_series.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
         F.coalesce(F.sum("nk"), F.lit(0)).cast("long").alias("null_keyword"),
         F.coalesce(F.sum("nd"), F.lit(0)).cast("long").alias("null_date"),
         F.coalesce(F.sum("ni"), F.lit(0)).cast("long").alias("null_interest"),
         F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negative_interest"),
-        F.count(F.lit(1)).alias("_keys"),
+        F.coalesce(F.sum(F.coalesce(F.bit_count("weeks"), F.lit(1))), F.lit(0)).cast("long").alias("_keys"),
     )
     return totals.select(
         "total_rows", "null_keyword", "null_date", "null_interest", "negative_interest",
@@ -103,8 +113,6 @@ def revision_report(bronze: DataFrame) -> DataFrame:
 
 def late_arrival_report(bronze: DataFrame, lag_days: int = 400) -> DataFrame:
     """Per run: valid-date rows, rows more than ``lag_days`` older than the run, oldest week."""
-    from searchpulse.functions import parse_week_date
-
     dated = bronze.select("ingested_at", parse_week_date("date").alias("date")).filter(
         F.col("date").isNotNull()
     )

@@ -54,7 +54,7 @@ def test_complete_weeks_are_reduced_whatever_their_load(spark, data_dir):
     assert "ingested_at" not in keys
 
 
-@pytest.mark.parametrize("job", [layer_jobs.notebook_silver])
+@pytest.mark.parametrize("job", [layer_jobs.notebook_silver, layer_jobs.quality_report])
 def test_weeks_of_a_series_move_in_one_row(spark, data_dir, job):
     below = _before_shuffle(job(spark, os.path.join(data_dir, "sf0.001")))
     keys = below.split("HashAggregate(keys=[", 1)[1].split("]", 1)[0]
