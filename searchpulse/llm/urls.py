@@ -24,6 +24,7 @@ from searchpulse.session import ensure_checkpoint_dir
 DAMPING = 0.85
 TOLERANCE = 1e-6  # rank that a few more rounds may still add, summed over all hosts
 ROUNDS = 4  # between looks at what is still moving
+TASK_ROWS = 200_000  # edges or ranks that one task takes in a round
 LINKS = r"""(?i)href\s*=\s*["']?([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
 
 
@@ -91,6 +92,14 @@ def host_edges(pages: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("weight"))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df``, computed once, in as many partitions as its rows are worth.
+
+    A shuffle writes files per partition that it reads, so many rounds over many nearly empty ones would fill disks."""
+    df = df.checkpoint(eager=True)
+    return df.coalesce(df.count() // TASK_ROWS + 1)
+
+
 def spread(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank: ``host`` and ``trust`` and ``distrust`` of every host.
 
@@ -106,16 +115,16 @@ def spread(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) ->
         edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight", F.lit("distrust").alias("kind"))
     )
     sums = both.groupBy("a", "kind").agg(F.sum("weight").alias("total"))
-    steps = both.join(sums, ["a", "kind"]).select(
+    steps = _stored(both.join(sums, ["a", "kind"]).select(
         F.col("a").alias("host"), "kind", "b", (DAMPING * F.col("weight") / F.col("total")).alias("share")
-    ).checkpoint(eager=True)
-    fresh = start.select("host", "kind", (F.col("seed") * (1 - DAMPING)).alias("rank")).checkpoint(eager=True)
+    ))
+    fresh = _stored(start.select("host", "kind", (F.col("seed") * (1 - DAMPING)).alias("rank")))
     ranks, total, reached = fresh, 0.0, -1
     while True:
         for _ in range(ROUNDS):
             moved = steps.join(ranks, ["host", "kind"]).select(F.col("b").alias("host"), "kind", (F.col("rank") * F.col("share")).alias("rank"))
             ranks = moved.unionByName(fresh).groupBy("host", "kind").agg(F.sum("rank").alias("rank"))
-        ranks = ranks.checkpoint(eager=True)
+        ranks = ranks.coalesce(steps.rdd.getNumPartitions()).checkpoint(eager=True)
         now = ranks.agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"), F.count(F.lit(1)).alias("reached")).first()
         if now.reached == reached and now.total - total < tolerance:
             break
