@@ -5,7 +5,7 @@ three cells of a small sketch; a cell keeps how many digests it holds, their XOR
 their check values. Subtracting the sketches of two versions cancels what they share. A cell
 left with one digest reveals it; taking that digest out of its other cells reveals more.
 When this peeling gets stuck, it is tried again with larger sketches: digests are first
-dealt into enough groups, each with cells of its own.
+dealt into enough groups, each with cells of its own. Only groups that get stuck are dealt again.
 
 Everything is built-in column expressions; no row leaves the JVM and nothing is shuffled but
 to bring each document next to its successor.
@@ -19,13 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Line breaks; spaces after a stop, also one within quotes or brackets; and stops that no space follows.
+# What stands before a space is only looked at once a space is found.
 CUTS = (
-    r"\n+|(?<=[.!?\u2026\u037E\u0589\u061F\u06D4\u0964\u0965\u1362]) +"
-    r"|(?<=[.!?\u2026][\"')\]\u00BB\u2019\u201D]) +|(?<=[\u3002\uFF01\uFF1F\uFF61])"
+    r"\n+| (?:(?<=[.!?\u2026\u037E\u0589\u061F\u06D4\u0964\u0965\u1362] )"
+    r"|(?<=[.!?\u2026][\"')\]\u00BB\u2019\u201D] )) *|(?<=[\u3002\uFF01\uFF1F\uFF61])"
 )
 THIRD = 8  # cells in each third of a group
 CELLS = 3 * THIRD
 GROUP_DIGESTS = 8  # digests a group gets on average on the second try
+HALVING_BIT = 24  # of a digest; neither its cells nor its group depend on it
 ROUNDS = 8
 BUCKET_ROWS = 2_000
 MAX_BUCKETS = 10_000
@@ -108,31 +110,39 @@ def _count(peeled: Column) -> Column:
     return F.when(stuck, -1).otherwise(F.size(peeled["found"]))
 
 
-def _regrouped(one: Column, other: Column, digests_each: int) -> Column:
-    """Number of differing digests, found group by group; -1 if a group gets stuck."""
-    groups = F.ceil((F.size(one) + F.size(other)) / digests_each).cast("int")
+def _changes(one: Column, other: Column) -> Column:
+    """Cells of the difference of two digest sets: what subtracting their sketches gives."""
+    signed = lambda found, sign: F.transform(found, lambda d: _entry(d, F.lit(sign)))
+    return _let(F.concat(signed(one, 1), signed(other, -1)), lambda es: _take_in(_empty(), es))
 
-    def group(g: Column, count: Column) -> Column:
-        part = lambda ds: F.filter(ds, lambda d: F.pmod(F.shiftright(d, 33).cast("int"), count) == g)
-        return _let(peel(subtract(sketch(part(one)), sketch(part(other)))), _count)
 
-    counts = _let(groups, lambda n: F.transform(F.sequence(F.lit(0), n - 1), lambda g: group(g, n)))
-    return _let(counts, lambda ns: F.when(F.exists(ns, lambda n: n < 0), -1).otherwise(
-        F.aggregate(ns, F.lit(0), lambda a, n: a + n)
-    ))
+def _dealt(one: Column, other: Column, groups: Column, group_of: Callable[[Column], Column], count: Callable) -> Column:
+    """Sum of ``count`` over the groups that two digest sets are dealt into."""
+    part = lambda ds, g: F.filter(ds, lambda d: group_of(d) == g)
+    return F.aggregate(
+        F.sequence(F.lit(0), groups - 1), F.lit(0),
+        lambda total, g: total + _let(part(one, g), lambda a: _let(part(other, g), lambda b: count(a, b))),
+    )
 
 
-def difference(one: Column, other: Column, one_sketch: Column, other_sketch: Column) -> Column:
-    """How many digests differ between two versions.
+def _regrouped(one: Column, other: Column) -> Column:
+    """Number of differing digests, found group by group.
+
+    A group that gets stuck is halved. The digests of a half that gets stuck too are compared directly."""
+    exact = lambda a, b: F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
+    halves = lambda a, b: _dealt(a, b, F.lit(2), lambda d: F.getbit(d, F.lit(HALVING_BIT)).cast("int"), peeled(exact))
 
-    The sketches are tried first, then larger ones, twice. Should these get stuck too, the
-    digests themselves are compared."""
-    exact = F.size(F.array_except(one, other)) + F.size(F.array_except(other, one))
-    or_else = lambda found, again: _let(found, lambda n: F.when(n >= 0, n).otherwise(again))
+    def peeled(again: Callable) -> Callable:
+        return lambda a, b: _let(_let(peel(_changes(a, b)), _count), lambda n: F.when(n >= 0, n).otherwise(again(a, b)))
+
+    groups = F.ceil((F.size(one) + F.size(other)) / GROUP_DIGESTS).cast("int")
+    return _let(groups, lambda n: _dealt(one, other, n, lambda d: F.pmod(F.shiftright(d, 33).cast("int"), n), peeled(halves)))
+
+
+def difference(one: Column, other: Column, one_sketch: Column, other_sketch: Column) -> Column:
+    """How many digests differ between two versions: by their sketches, or by larger ones should these get stuck."""
     found = _let(peel(subtract(one_sketch, other_sketch)), _count)
-    for larger in (_regrouped(one, other, GROUP_DIGESTS), _regrouped(one, other, GROUP_DIGESTS // 2), exact):
-        found = or_else(found, larger)
-    return found
+    return _let(found, lambda n: F.when(n >= 0, n).otherwise(_regrouped(one, other)))
 
 
 def likeness(differing: Column, one: Column, other: Column) -> Column:

@@ -279,3 +279,9 @@ def test_small_host_graphs_take_one_partition_a_round(spark):
     ranks = spark.range(100).repartition(50)
     stored = urls._stored(ranks)
     assert stored.rdd.getNumPartitions() == 1 and stored.count() == 100
+
+
+def test_digests_that_share_all_cells_are_counted(spark):
+    # Made-up digests: the first two share cells, group and half, so peeling cannot tell them apart.
+    rows = spark.createDataFrame([([1, 2, 1 << 9], [1 << 9, 1 << 13])], "a array<long>, b array<long>")
+    assert rows.select(fingerprints._regrouped(F.col("a"), F.col("b"))).first()[0] == 3
