@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from searchpulse.functions import parse_week_date, plain_week_date
 from searchpulse.operators import clean, metrics, quality
 from searchpulse.schemas import BRONZE
 
@@ -144,3 +145,12 @@ def test_quality_report_tells_date_texts_apart(spark):
     bronze = spark.createDataFrame([(d, "k", 1, None, "x", LOAD1, None) for d in texts], BRONZE)
     report = quality.quality_report(bronze).first()
     assert (report.total_rows, report.null_date, report.duplicates) == (8, 2, 2)
+
+
+def test_plain_dates_are_never_read_from_other_shapes(spark):
+    plain = ["2024-01-07", "2024-01-07 00:00:00"]
+    other = ["2024-1-15 ", "2024-1-1 x", "2024-01-1T", "2024-01-1 ", " 2024-1-15", "12024-1-15", "2024-01-1\t", "2024-13-01", "", None]
+    rows = spark.createDataFrame([(t,) for t in plain + other], "date string")
+    found = {r.date: (r.plain, r.parsed) for r in rows.select("date", plain_week_date("date").alias("plain"), parse_week_date("date").alias("parsed")).collect()}
+    assert all(found[t][0] is not None and found[t][0] == found[t][1] for t in plain)
+    assert all(found[t][0] is None for t in other)
