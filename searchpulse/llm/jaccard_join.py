@@ -8,6 +8,9 @@ so two sets that link must share one of the first fifth of their shingles, or an
   shingles are far rarer than single ones, but their number grows with the square of the set.
 * *Heavy* (large) sets scan the inverted lists of their single first shingles instead.
 
+The rarest shingle that two sets share must have enough others behind it in both sets. Entries that come too late for that pair
+no sets, which spares most pairs under passages that many texts repeat.
+
 The size that divides the two is the one with the least estimated cost. Every candidate is verified on the
 whole sets.
 
@@ -228,20 +231,27 @@ def light_below(sets: DataFrame, likeness: int = LIKENESS) -> int:
     return bound
 
 
+def _needed(n: Column, m: Column, likeness: int) -> Column:
+    """Shingles that sets of ``n`` and ``m`` share at least if they link."""
+    return F.ceil((n + m) * likeness / F.lit(100.0 + likeness) - 1e-9)
+
+
 def _postings(sets: DataFrame, likeness: int) -> DataFrame:
-    """``entry`` (a shingle or a pair of shingles), ``set``, ``n`` and ``central`` wherever several sets share the entry.
+    """``entry`` (a shingle or a pair of shingles), ``set``, ``n``, ``place`` and ``central`` wherever several sets share the entry.
 
-    ``central`` is the mean length of the set's lists: near-copies with few changes of their own have the highest."""
+    ``place`` counts the shingles that the set has before the entry, the first of a pair left out. ``central`` is the
+    mean length of the set's lists: near-copies with few changes of their own have the highest."""
     bound = light_below(sets, likeness)
     sets = sets.withColumn("central", (F.col("scan") / F.size("first")).cast("int"))
     scanned = sets.filter(F.col("n") >= bound * likeness // 100).select(
-        F.explode(F.slice("first", F.lit(1), F.greatest(F.size("first") - 1, F.lit(1)))).alias("entry"), "set", "n", "central"
+        F.posexplode(F.slice("first", F.lit(1), F.greatest(F.size("first") - 1, F.lit(1)))).alias("place", "entry"),
+        "set", "n", "central",
     )
-    every = lambda a, i: F.transform(F.slice("first", i + 2, F.size("first")), lambda b: F.xxhash64(
-        F.least(a, b), F.greatest(a, b)
+    every = lambda b, i: F.transform(F.slice("first", F.lit(1), i), lambda a: F.struct(
+        (i - 1).alias("place"), F.xxhash64(F.least(a, b), F.greatest(a, b)).alias("entry")
     ))
     pairs = sets.filter(F.col("n") < bound).select(
-        F.explode(F.flatten(F.transform("first", every))).alias("entry"), "set", "n", "central"
+        F.inline(F.flatten(F.transform("first", every))), "set", "n", "central"
     )
     filed = scanned.unionByName(pairs)
     return filed.withColumn("length", F.count(F.lit(1)).over(Window.partitionBy("entry"))).filter(F.col("length") > 1)
@@ -258,8 +268,7 @@ def _promising(likeness: int) -> Column:
     What lies beyond the first ones of one set is all that can be shared besides. Light sets are
     filed under pairs, whose number says less, so they always pass."""
     rest = F.greatest(_least_overlap(F.col("n"), likeness), _least_overlap(F.col("m"), likeness)) - 1
-    needed = F.ceil((F.col("n") + F.col("m")) * likeness / F.lit(100.0 + likeness) - 1e-9)
-    return (F.least("n", "m") < LIGHT_LIMIT) | (F.col("shared") + rest >= needed)
+    return (F.least("n", "m") < LIGHT_LIMIT) | (F.col("shared") + rest >= _needed(F.col("n"), F.col("m"), likeness))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, likeness: int) -> DataFrame:
@@ -310,20 +319,43 @@ def _hub_pairs(postings: DataFrame, turn: int, likeness: int) -> DataFrame:
     ).select("a", "b")
 
 
+def _leads(likeness: int) -> Column:
+    """Whether the first shingle that a set shares with a linked one of its size or more can be this entry."""
+    return F.col("place") <= F.col("n") - _needed(F.col("n"), F.col("n"), likeness)
+
+
 def _open_pairs(postings: DataFrame, likeness: int) -> DataFrame:
-    """All pairs of sets that may link and are not in one component. Long lists are dealt to blocks."""
+    """All pairs of sets that may link and are not in one component. Long lists are dealt to blocks.
+
+    The first shingle that two linked sets share has enough others behind it in both. So the frequent shingles
+    at the end of a set's first ones lead to no set that has them at the end, too."""
     blocks = F.ceil(F.col("length") / BLOCK).cast("int")
-    left = postings.select(
-        "entry", F.col("set").alias("a"), "n", F.col("component").alias("of_a"),
+    left = postings.filter(_leads(likeness)).select(
+        "entry", F.col("set").alias("a"), "n", F.col("place").alias("i"), F.col("component").alias("of_a"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
     )
     right = postings.select(
-        "entry", F.col("set").alias("b"), F.col("n").alias("m"), F.col("component").alias("of_b"),
+        "entry", F.col("set").alias("b"), F.col("n").alias("m"), F.col("place").alias("j"), F.col("component").alias("of_b"),
         F.pmod(F.xxhash64("set"), blocks).cast("int").alias("block"),
     )
+    needed = _needed(F.col("n"), F.col("m"), likeness)
+    ordered = (F.col("n") < F.col("m")) | ((F.col("n") == F.col("m")) & (F.col("a") < F.col("b")))
     return left.join(right, ["entry", "block"]).filter(
-        (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & _close("n", "m", likeness)
-    ).groupBy("a", "b", "n", "m").agg(F.count(F.lit(1)).alias("shared")).filter(_promising(likeness)).select("a", "b")
+        ordered & (F.col("of_a") != F.col("of_b")) & _close("n", "m", likeness)
+        & (F.col("i") <= F.col("n") - needed) & (F.col("j") <= F.col("m") - needed)
+    ).select("a", "b").distinct()
+
+
+def _sharing(pairs: DataFrame, sets: DataFrame, likeness: int) -> DataFrame:
+    """The ``pairs`` whose first shingles have enough in common.
+
+    What lies beyond the first ones of one set is all that can be shared besides."""
+    side = lambda name, n, first: sets.select(F.col("set").alias(name), F.col("n").alias(n), F.col("first").alias(first))
+    rest = F.greatest(F.col("n") - F.size("s"), F.col("m") - F.size("t"))
+    shared = F.size(F.array_intersect("s", "t"))
+    return pairs.join(side("a", "n", "s"), "a").join(side("b", "m", "t"), "b").filter(
+        shared + rest >= _needed(F.col("n"), F.col("m"), likeness)
+    ).select("a", "b")
 
 
 def _open_count(postings: DataFrame) -> int:
@@ -340,7 +372,8 @@ def _components(sets: DataFrame, docs: DataFrame, width: int, likeness: int) ->
     while left := _open_count(postings):
         # Hubs for as long as they link many sets and comparing the rest pair by pair would cost more than another turn.
         last = left <= filed * (TURN_COST if turn else 1) or not useful
-        pairs = (_open_pairs(postings, likeness) if last else _hub_pairs(postings, turn, likeness)).checkpoint(eager=True)
+        pairs = _sharing(_open_pairs(postings, likeness), sets, likeness) if last else _hub_pairs(postings, turn, likeness)
+        pairs = pairs.checkpoint(eager=True)
         found = _verified(pairs, sets, docs, width, likeness).checkpoint(eager=True)
         useful = found.count() * 10 > pairs.count()
         links = found if links is None else links.unionByName(found)

@@ -113,6 +113,17 @@ def test_jaccard_classes_equal_brute_force(spark, monkeypatch, width, likeness):
     assert Counter(map(tuple, found.collect())) == _classes(rows, width, likeness)
 
 
+def test_jaccard_pairs_no_texts_that_only_repeat_a_passage(spark):
+    # Made-up texts of 60 shingles, 51 of them in a passage that all repeat: 74 % alike.
+    passage = " ".join(f"p{i}" for i in range(55))
+    texts = [(t, " ".join(f"w{t}x{i}" for i in range(9)) + " " + passage) for t in range(40)]
+    docs = spark.createDataFrame(texts, "id long, text string").coalesce(1)
+    sets = jaccard_join._sets(docs, 5, 80).withColumn("set", F.col("id")).checkpoint()
+    postings = jaccard_join._postings(sets, 80).withColumn("component", F.col("set"))
+    assert postings.count() > 0
+    assert jaccard_join._open_pairs(postings, 80).count() == 0
+
+
 def test_jaccard_enumerates_small_sets_and_scans_large_ones(spark):
     sets = spark.createDataFrame([(6, 900), (6, 100), (50, 10)], "n int, scan long")
     assert jaccard_join.light_below(sets) == 7
